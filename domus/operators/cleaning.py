@@ -30,10 +30,15 @@ def clean_text_fields(raw: DataFrame, keep=()) -> DataFrame:
     return raw.select(*[TEXT_RULES[c](F.col(c)).alias(c) for c in TEXT_FIELDS], *keep)
 
 
+def cleaned_exprs(as_of_year: int = DEFAULT_AS_OF_YEAR) -> dict:
+    """Cleaned value column name -> its expression over raw columns, in table order."""
+    rules = {**numeric_rules(as_of_year), **TEXT_RULES}
+    return {c: rules[c](F.col(c)) for c in ["listing_id"] + ATTRIBUTES}
+
+
 def cleaned_columns(as_of_year: int = DEFAULT_AS_OF_YEAR, keep_condition: bool = False) -> list:
     """The cleaned listing columns as expressions over raw columns, in table order."""
-    rules = {**numeric_rules(as_of_year), **TEXT_RULES}
-    cols = [rules[c](F.col(c)).alias(c) for c in ["listing_id"] + ATTRIBUTES]
+    cols = [e.alias(c) for c, e in cleaned_exprs(as_of_year).items()]
     cols.append(parse_stamp(F.col(LOAD_STAMP)).alias("bronze_loaded_at"))
     if keep_condition:
         cols.append(clean_condition(F.col("condition")).alias("condition"))
@@ -50,4 +55,4 @@ def clean_listings(raw: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR, keep=()
 
 
 __all__ = ["missing_to_null", "clean_numeric_fields", "clean_text_fields", "clean_listings",
-           "cleaned_columns", "CLEAN_COLUMNS"]
+           "cleaned_columns", "cleaned_exprs", "CLEAN_COLUMNS"]

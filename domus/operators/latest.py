@@ -51,6 +51,14 @@ def latest_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def listing_order(columns) -> list:
+    """recency_order, then the kept raw condition when the rows carry it."""
+    order = recency_order()
+    if "condition" in columns:
+        order.append(F.col("condition").asc_nulls_last())
+    return order
+
+
 def latest_per_listing(clean: DataFrame, key: str = "listing_id") -> DataFrame:
     """One row per non-NULL listing_id: the most recently loaded cleaned row."""
-    return latest_per_key(clean.where(F.col(key).isNotNull()), key, recency_order())
+    return latest_per_key(clean.where(F.col(key).isNotNull()), key, listing_order(clean.columns))

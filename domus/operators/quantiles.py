@@ -34,16 +34,19 @@ def _with_group(df: DataFrame, group_cols):
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets: int = 128,
-                    accuracy: int = 10000) -> DataFrame:
+                    accuracy: int = 10000, weight_col: str | None = None) -> DataFrame:
     """Exact interpolated quantiles of `value_col` per group.
 
+    `weight_col`, when given, is a whole-number multiplicity of each row.
     Returns (group..., q_index, quantile, value) with one row per group that has
     a non-NULL value and per entry of `probs`.
     """
     probs = [float(p) for p in probs]
     src, g = _with_group(df, group_cols)
-    values = src.select(*g, F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = values.groupBy(*g, "v").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    values = src.select(*g, F.col(value_col).cast("double").alias("v"), weight.alias("w")).where(
+        F.col("v").isNotNull())
+    counts = values.groupBy(*g, "v").agg(F.sum("w").alias("n")).where(F.col("n") > 0)
 
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(

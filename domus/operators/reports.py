@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from domus.operators.quantiles import exact_quantiles
 
-_ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def market_kpis(star: DataFrame) -> DataFrame:
-    return star.agg(_ROWS.alias("listings"), F.avg("price").alias("avg_price"),
+    return star.agg(_rows().alias("listings"), F.avg("price").alias("avg_price"),
                     F.avg("surface_m2").alias("avg_surface_m2"))
 
 
 def breakdown(star: DataFrame, column: str) -> DataFrame:
     """(column, listings, share) with NULL as its own group."""
-    counted = star.groupBy(column).agg(_ROWS.alias("listings"))
+    counted = star.groupBy(column).agg(_rows().alias("listings"))
     total = F.sum("listings").over(Window.partitionBy())
     return counted.select(column, "listings", (F.col("listings") / total).alias("share"))
 
@@ -40,25 +41,25 @@ def energy_rating_mix(star: DataFrame) -> DataFrame:
 
 
 def avg_price_by_country(star: DataFrame) -> DataFrame:
-    return star.groupBy("country").agg(_ROWS.alias("listings"), F.avg("price").alias("avg_price"))
+    return star.groupBy("country").agg(_rows().alias("listings"), F.avg("price").alias("avg_price"))
 
 
 def avg_price_by_city(star: DataFrame) -> DataFrame:
-    return star.groupBy("country", "city").agg(_ROWS.alias("listings"), F.avg("price").alias("avg_price"))
+    return star.groupBy("country", "city").agg(_rows().alias("listings"), F.avg("price").alias("avg_price"))
 
 
 def avg_age_by_country(star: DataFrame) -> DataFrame:
-    return star.groupBy("country").agg(_ROWS.alias("listings"), F.avg("property_age").alias("avg_age"))
+    return star.groupBy("country").agg(_rows().alias("listings"), F.avg("property_age").alias("avg_age"))
 
 
 def city_summary(star: DataFrame) -> DataFrame:
     return star.groupBy("country", "city").agg(
-        _ROWS.alias("listings"), F.avg("price").alias("avg_price"), F.avg("surface_m2").alias("avg_surface_m2"),
+        _rows().alias("listings"), F.avg("price").alias("avg_price"), F.avg("surface_m2").alias("avg_surface_m2"),
         F.avg("price_per_m2").alias("avg_price_per_m2"))
 
 
 def median_price_per_m2_by_type(star: DataFrame) -> DataFrame:
-    counts = star.groupBy("property_type").agg(_ROWS.alias("listings"))
+    counts = star.groupBy("property_type").agg(_rows().alias("listings"))
     med = exact_quantiles(star, "price_per_m2", [0.5], ["property_type"]).select(
         "property_type", F.col("value").alias("median_price_per_m2"))
     return counts.join(med, counts["property_type"].eqNullSafe(med["property_type"]), "left").select(
@@ -69,7 +70,7 @@ def histogram(star: DataFrame, column: str, width: float, group_cols=()) -> Data
     """(group..., bin_start, listings) for non-empty bins of floor(x / width) * width."""
     return (star.where(F.col(column).isNotNull())
             .groupBy(*group_cols, (F.floor(F.col(column) / width) * width).cast("double").alias("bin_start"))
-            .agg(_ROWS.alias("listings")))
+            .agg(_rows().alias("listings")))
 
 
 def price_distribution(star: DataFrame, width: float = 100000.0) -> DataFrame:
@@ -81,17 +82,17 @@ def surface_distribution_by_type(star: DataFrame, width: float = 25.0) -> DataFr
 
 
 def price_trend(star: DataFrame) -> DataFrame:
-    return star.groupBy("year", "quarter", "month").agg(_ROWS.alias("listings"), F.avg("price").alias("avg_price"))
+    return star.groupBy("year", "quarter", "month").agg(_rows().alias("listings"), F.avg("price").alias("avg_price"))
 
 
 def price_trend_by_country(star: DataFrame) -> DataFrame:
-    return star.groupBy("country", "year", "month").agg(_ROWS.alias("listings"), F.avg("price").alias("avg_price"))
+    return star.groupBy("country", "year", "month").agg(_rows().alias("listings"), F.avg("price").alias("avg_price"))
 
 
 def parking_share(star: DataFrame) -> DataFrame:
     with_parking = F.count_if(F.col("parking"))
     known = F.count("parking")
-    return star.agg(_ROWS.alias("listings"), with_parking.alias("with_parking"), known.alias("known"),
+    return star.agg(_rows().alias("listings"), with_parking.alias("with_parking"), known.alias("known"),
                     F.when(known > 0, with_parking / known).alias("share"))
 
 

@@ -30,7 +30,11 @@ def fill_statistics(latest: DataFrame, medians=MEDIAN_COLUMNS, modes=MODE_COLUMN
 
 
 def impute(latest: DataFrame, fills: dict, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Fill NULLs from `fills` and derive the measures; a column without a fill stays NULL."""
+    """Fill NULLs from `fills` and derive the measures; a column without a fill stays NULL.
+
+    A kept `condition` column is passed through after the silver columns, unfilled.
+    """
+    extra = [c for c in ["condition"] if c in latest.columns]
     def filled(c, cast=None):
         col = F.col(c).cast(cast) if cast else F.col(c)
         v = fills.get(c)
@@ -45,13 +49,14 @@ def impute(latest: DataFrame, fills: dict, as_of: dt.datetime = DEFAULT_AS_OF) -
     cols["price"] = filled("price", "double")
     for c in ["listing_date", "heating_type", "parking", "energy_rating"]:
         cols[c] = filled(c)
-    staged = latest.select(*[v.alias(k) for k, v in cols.items()], "bronze_loaded_at")
+    staged = latest.select(*[v.alias(k) for k, v in cols.items()], "bronze_loaded_at", *extra)
     return staged.select(
         *[c for c in SILVER_COLUMNS if c not in ("price_per_m2", "property_age", "bronze_loaded_at")],
         F.round(F.try_divide(F.col("price"), F.when(F.col("surface_m2") != 0, F.col("surface_m2"))), 2)
         .alias("price_per_m2"),
         (F.lit(float(as_of.year)) - F.col("year_built")).alias("property_age"),
         F.coalesce(F.col("bronze_loaded_at"), F.lit(as_of).cast("timestamp_ntz")).alias("bronze_loaded_at"),
+        *extra,
     )
 
 
@@ -59,14 +64,16 @@ def latest_listings(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, keep_con
     return latest_per_listing(clean_listings(raw, as_of.year, keep_condition=keep_condition))
 
 
-def silver_frame(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, checkpoint: bool = True) -> DataFrame:
+def silver_frame(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, checkpoint: bool = True,
+                 keep_condition: bool = False) -> DataFrame:
     """Silver over a raw DataFrame.
 
     The latest rows feed both the statistics and the fill, so they are
     checkpointed to the shared checkpoint folder: the raw scan and the shuffle
     by listing_id run once and the lineage is cut for executor loss.
+    `keep_condition` appends the cleaned condition of the kept raw row.
     """
-    latest = latest_listings(raw, as_of)
+    latest = latest_listings(raw, as_of, keep_condition)
     if checkpoint:
         latest = latest.checkpoint(eager=True)
     return impute(latest, fill_statistics(latest), as_of)

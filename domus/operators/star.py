@@ -102,7 +102,7 @@ def fact_listings(silver: DataFrame, locations: DataFrame, properties: DataFrame
         .join(prop, [F.col(c) == F.col(f"_p_{c}") for c in PROPERTY_COLUMNS], "left")
         .join(date, F.col("listing_date") == F.col("_d_full_date"), "left")
     )
-    return joined.select(*FACT_COLUMNS)
+    return joined.select(*FACT_COLUMNS, *[c for c in ["condition"] if c in silver.columns])
 
 
 def listing_star(fact: DataFrame, locations: DataFrame, properties: DataFrame, dates: DataFrame) -> DataFrame:
@@ -113,6 +113,7 @@ def listing_star(fact: DataFrame, locations: DataFrame, properties: DataFrame, d
     return star.select(
         "listing_id", *LOCATION_COLUMNS, "property_type", "heating_type", "energy_rating", "parking",
         "full_date", "year", "quarter", "month", "month_name", *MEASURES,
+        *[c for c in ["condition"] if c in fact.columns],
     )
 
 

@@ -42,6 +42,11 @@ def star_frame(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return star_from_gold(gold_frames(silver_frame(raw, as_of)))
 
 
+def star_with_condition(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The star plus the cleaned condition of each listing's kept raw row, never filled."""
+    return star_from_gold(gold_frames(silver_frame(raw, as_of, keep_condition=True)))
+
+
 def silver_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver over the raw table of `source_dir`, written to a fresh warehouse and checked."""
     return build_silver(read_raw(spark, source_dir), Warehouse.fresh(spark, "silver"))

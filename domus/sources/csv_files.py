@@ -1,0 +1,32 @@
+"""CSV files on storage, read with Spark's CSV reader and an all-text schema."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from domus.functions.markers import null_if_missing
+from domus.schema import CSV_SCHEMA, LOAD_STAMP
+
+
+def read_csv_files(spark: SparkSession, paths, schema=CSV_SCHEMA) -> DataFrame:
+    """Read CSV files with a header, binding columns by header name, every value as text.
+
+    Doubled quotes inside quoted fields read as one quote. Line-splitting is
+    kept (no multiLine), so large files are read in parallel splits.
+    """
+    return (spark.read.schema(schema)
+            .option("header", True).option("enforceSchema", False).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", None).option("emptyValue", "")
+            .option("mode", "PERMISSIVE")
+            .csv(list(paths) if not isinstance(paths, str) else paths))
+
+
+def stamp_rows(df: DataFrame, stamp: str) -> DataFrame:
+    """Null missing markers in every column and add one load stamp for the whole load."""
+    return df.select(*[null_if_missing(F.col(c)).alias(c) for c in df.columns], F.lit(stamp).alias(LOAD_STAMP))
+
+
+def rows_per_file(df: DataFrame) -> DataFrame:
+    return df.groupBy(F.input_file_name().alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
