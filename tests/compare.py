@@ -31,9 +31,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.8g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -45,9 +43,25 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, f"{x:.5g}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def canon(rows):
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, want):
+    return len(got) == len(want) and all(_same(g, w) for g, w in zip(got, want))
 
 
 def diff(spark_df, sql: str, source_dir: str, limit: int = 5):
@@ -58,7 +72,7 @@ def diff(spark_df, sql: str, source_dir: str, limit: int = 5):
         return f"columns differ: spark {got_cols} vs reference {cols}"
     got = canon([tuple(r) for r in spark_df.collect()])
     want = canon(ref)
-    if got == want:
+    if same_rows(got, want):
         return None
     gs, ws = set(got), set(want)
     only_got = [r for r in got if r not in ws][:limit]
