@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.operators import approx, audits, checks, history, profiling, reports, stats
+from domus.operators import approx, audits, checks, history, price_model, profiling, reports, stats
 from domus.operators.cleaning import clean_listings, clean_numeric_fields, clean_text_fields, missing_to_null
 from domus.operators.latest import latest_per_listing
 from domus.operators.silver import DEFAULT_AS_OF, fill_statistics, latest_listings, silver_frame
@@ -363,3 +363,16 @@ def approx_price_deciles_by_type(spark, src):
     return approx.approx_price_deciles_by_type(silver_frame(_raw(spark, src)))
 
 
+
+
+# Model-based price imputation
+
+def price_imputation_model(spark, src):
+    """Estimated price of every listing without one, beside the global median that silver uses."""
+    latest = _latest(spark, src)
+    return price_model.missing_price_estimates(latest, DEFAULT_AS_OF, fill_statistics(latest)["price"])
+
+
+def price_model_accuracy(spark, src):
+    """Held-out error of the price model against the global-median fill."""
+    return price_model.held_out_errors(_latest(spark, src), DEFAULT_AS_OF)
