@@ -19,6 +19,7 @@ from domus.operators.latest import rank_key, recency_order, tie_order
 from domus.operators.quantiles import exact_quantiles
 from domus.operators.silver import DEFAULT_AS_OF, silver_frame
 from domus.schema import ATTRIBUTES, LOAD_STAMP, SILVER_COLUMNS
+from domus.session import materialize
 
 STAMP = "bronze_loaded_at"
 
@@ -119,7 +120,11 @@ def refresh_backfill(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
         "listing_id", text,
         F.min("r").over(by_listing.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("best"),
         F.lead(text).over(by_listing).alias("_next"))
-    periods = running.groupBy(text, "_next", F.col("best.p").alias("price")).agg(F.count(F.lit(1)).alias("n"))
+    # Periods feed both the counts and the several passes of the exact median,
+    # so they are written once rather than re-derived from the raw scan.
+    periods = materialize(
+        running.groupBy(text, "_next", F.col("best.p").alias("price")).agg(F.count(F.lit(1)).alias("n")),
+        "backfill-periods")
 
     stamps = raw.select(F.col(LOAD_STAMP).alias("stamp")).distinct()
     # One row per load stamp: bounded by the number of loads, numbered in one task.

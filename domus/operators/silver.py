@@ -18,6 +18,7 @@ from domus.operators.cleaning import clean_listings
 from domus.operators.latest import latest_per_listing
 from domus.operators.stats import column_medians, column_modes
 from domus.schema import MEDIAN_COLUMNS, MODE_COLUMNS, SILVER_COLUMNS
+from domus.session import materialize
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 10, 0, 0, 0)
 
@@ -69,11 +70,12 @@ def silver_frame(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, checkpoint:
     """Silver over a raw DataFrame.
 
     The latest rows feed both the statistics and the fill, so they are
-    checkpointed to the shared checkpoint folder: the raw scan and the shuffle
-    by listing_id run once and the lineage is cut for executor loss.
+    written once to the shared checkpoint folder and read back: the raw scan
+    and the shuffle by listing_id run once and the lineage is cut for
+    executor loss.
     `keep_condition` appends the cleaned condition of the kept raw row.
     """
     latest = latest_listings(raw, as_of, keep_condition)
     if checkpoint:
-        latest = latest.checkpoint(eager=True)
+        latest = materialize(latest, "latest")
     return impute(latest, fill_statistics(latest), as_of)

@@ -19,6 +19,7 @@ from domus.operators.silver import DEFAULT_AS_OF, fill_statistics, latest_listin
 from domus.plans import refresh
 from domus.plans.loading import LoadLog, RawTable, bronze_load as load_feed, bronze_load_resume as resume_feed
 from domus.plans.warehouse import Warehouse
+from domus.session import materialize
 from domus.sources import feed as feed_source
 from domus.sources.tables import (FEED_TABLE, LOAD_LOG_TABLE, RAW_TABLE, SELECTIONS_TABLE, read_raw, read_table,
                                   table_path)
@@ -33,7 +34,7 @@ def _raw(spark, src):
 
 def _latest(spark, src, checkpoint=True):
     latest = latest_listings(_raw(spark, src))
-    return latest.checkpoint(eager=True) if checkpoint else latest
+    return materialize(latest, "latest") if checkpoint else latest
 
 
 def _star(spark, src):

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "domus") -> SparkSession:
@@ -46,3 +46,17 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's tables."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"domus-{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several outputs. Like a reliable
+    checkpoint it cuts the lineage, so a lost executor does not send the raw
+    scan and its shuffle back to work, but the plan runs once (a checkpoint
+    of an unpersisted Dataset runs it twice) and later reads are columnar and
+    pruned.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -22,6 +22,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    Parquet splits a file by row group, so a table written as a few large row
+    groups is read by a few tasks, and the cleaning rules that follow are
+    CPU-bound. Such a scan is spread round-robin over the cores first. A large
+    table already yields at least one split per core and is returned as it is,
+    with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """The raw listing table with its 17 text columns in table order."""
-    return read_table(spark, root, RAW_TABLE).select(*RAW_COLUMNS)
+    return spread_narrow_scan(read_table(spark, root, RAW_TABLE).select(*RAW_COLUMNS))
