@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from domus.functions.dates import parse_stamp
 from domus.operators.cleaning import clean_listings
 from domus.operators.latest import rank_key, recency_order, tie_order
-from domus.operators.quantiles import exact_quantiles
+from domus.operators.quantiles import interval_counts, interval_quantile
 from domus.operators.silver import DEFAULT_AS_OF, silver_frame
 from domus.schema import ATTRIBUTES, LOAD_STAMP, SILVER_COLUMNS
 from domus.session import materialize
@@ -105,9 +105,10 @@ def refresh_backfill(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
 
     Each listing's winning row can only change at its own stamps, so the
     winner at each of them is a running minimum of the rank key, valid until
-    the listing's next stamp. Periods expand only over the load stamps they
-    span (one row per listing and load, pre-aggregated by price), and the
-    medians of all loads come from one grouped exact-quantile pass.
+    the listing's next stamp. Periods are never expanded per load: listings
+    per load are a running sum of +n/-n events, and the median of every load
+    comes from an exact bucket search over the periods active at it, so the
+    work grows with listings plus loads x buckets, not listings x loads.
     """
     text = "_text_stamp"
     clean = clean_listings(raw, as_of.year, keep=[F.col(LOAD_STAMP).alias(text)]).where(
@@ -133,10 +134,9 @@ def refresh_backfill(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
     start = index.select(F.col("stamp").alias(text), F.col("k").alias("k0"))
     stop = index.select(F.col("stamp").alias("_next"), F.col("k").alias("k1"))
     spans = (periods.join(start, text).join(stop, "_next", "left")
-             .select(F.explode(F.sequence(F.col("k0"), F.coalesce(F.col("k1") - 1, F.lit(n_loads)))).alias("k"),
-                     "price", "n"))
-    listings = spans.groupBy("k").agg(F.sum("n").cast("long").alias("listings"))
-    medians = exact_quantiles(spans, "price", [0.5], ["k"], weight_col="n").select(
+             .select("k0", F.coalesce(F.col("k1") - 1, F.lit(n_loads)).alias("k1"), F.col("price").alias("value"), "n"))
+    listings = interval_counts(spans, n_loads).select("k", F.col("total").alias("listings"))
+    medians = interval_quantile(spans, n_loads, 0.5).select(
         "k", F.col("value").alias("median_price"))
     return (index.join(listings, "k", "left").join(medians, "k", "left")
             .select(parse_stamp(F.col("stamp")).alias("loaded_at"),

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from domus.session import materialize as write_and_read
+
 _G = "_grp"
 
 
@@ -127,3 +129,113 @@ def approx_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), grid:
     out = per_q.select(*g, F.col("qi").cast("long").alias("q_index"), F.col("q").alias("quantile"),
                        (v0 + (F.col("pos") - lo) * (v1 - v0)).alias("value"))
     return out.drop(_G) if not group_cols else out
+
+
+def _active_totals(events: DataFrame, steps: DataFrame, keys=()) -> DataFrame:
+    """Running sum of (keys..., k, d) deltas read at each (keys..., k) row of `steps`.
+
+    An as-of read done as one sort per key: step rows are placed after the
+    events of their own k, so each sees the sum of all deltas up to and
+    including k. Returns the rows of `steps` with a `total` column.
+    """
+    keys = list(keys)
+    marks = steps.select(*keys, "k").distinct()
+    both = (events.select(*keys, "k", F.lit(0).alias("_o"), F.col("d").cast("long").alias("d"))
+            .unionByName(marks.select(*keys, "k", F.lit(1).alias("_o"), F.lit(0).cast("long").alias("d"))))
+    upto = Window.partitionBy(*keys or [F.lit(0)]).orderBy("k", "_o").rowsBetween(Window.unboundedPreceding,
+                                                                                     Window.currentRow)
+    totals = both.select(*keys, "k", "_o", F.sum("d").over(upto).alias("total")).where(F.col("_o") == 1).drop("_o")
+    return steps.join(totals, keys + ["k"])
+
+
+def _interval_events(periods: DataFrame, steps: int, keys=()) -> DataFrame:
+    """+n at k0 and -n at k1 + 1 of every period, summed per (keys..., k)."""
+    keys = list(keys)
+    starts = periods.select(*keys, F.col("k0").alias("k"), F.col("n").alias("d"))
+    ends = periods.where(F.col("k1") < steps).select(*keys, (F.col("k1") + 1).alias("k"), (-F.col("n")).alias("d"))
+    return starts.unionByName(ends).groupBy(*keys, "k").agg(F.sum("d").alias("d"))
+
+
+def interval_counts(periods: DataFrame, steps: int) -> DataFrame:
+    """(k, total): how many copies of (k0, k1, n) periods are active at each step 1..steps."""
+    grid = periods.sparkSession.range(1, steps + 1).select(F.col("id").alias("k"))
+    return _active_totals(_interval_events(periods, steps), grid)
+
+
+def interval_quantile(periods: DataFrame, steps: int, q: float = 0.5, buckets: int = 128,
+                      accuracy: int = 10000, max_levels: int = 8, materialize=None) -> DataFrame:
+    """Exact interpolated quantile, at every step 1..steps, of the values active at that step.
+
+    `periods` holds (k0, k1, value, n): n copies of `value` are active from
+    step k0 through step k1 inclusive. Nothing is expanded per step. Each
+    level cuts the candidate values of every open range into at most
+    `buckets` sub-ranges, builds a per-step histogram of the sub-ranges from
+    +n/-n events at k0 and k1 + 1, and keeps for each step only the sub-range
+    holding its wanted rank. A range of at most `buckets` distinct values is
+    cut at each of them, which ends the search exactly. Work per level grows
+    with the candidate periods plus steps x buckets.
+    Each level's tables are written to the shared checkpoint folder and read
+    back (`materialize`, by default the session's), so the plan of a level
+    never grows with the levels before it.
+    Returns (k, value) for the steps with at least one value.
+    """
+    store = materialize or write_and_read
+    spark = periods.sparkSession
+    B = int(buckets)
+    priced = periods.where(F.col("value").isNotNull()).select(
+        "k0", "k1", F.col("value").cast("double").alias("value"), F.col("n").cast("long").alias("n"))
+    grid = spark.range(1, steps + 1).select(F.col("id").alias("k"))
+
+    def events(df, keys=()):
+        return _interval_events(df, steps, keys)
+
+    sizes = _active_totals(events(priced), grid).where(F.col("total") > 0)
+    pos = F.lit(float(q)) * (F.col("total") - 1)
+    wanted = store(sizes.select("k", pos.alias("pos")), "quantile-targets")
+    targets = wanted.select("k", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.floor("pos").cast("long").alias("local")),
+        F.struct(F.lit(1).alias("side"), F.ceil("pos").cast("long").alias("local")))).alias("t")).select(
+        "k", "t.side", F.lit(0).cast("long").alias("key"), "t.local")
+    cand = priced.withColumn("key", F.lit(0).cast("long"))
+    found = []
+    for _ in range(max_levels):
+        distinct_values = cand.select("key", "value").distinct()
+        counts = distinct_values.groupBy("key").agg(F.count(F.lit(1)).alias("nd"))
+        small = (distinct_values.join(counts.where(F.col("nd") <= B), "key")
+                 .groupBy("key").agg(F.array_sort(F.collect_list("value")).alias("cuts"))
+                 .withColumn("single", F.lit(True)))
+        fractions = [i / B for i in range(1, B)]
+        large = (distinct_values.join(counts.where(F.col("nd") > B), "key")
+                 .groupBy("key").agg(F.array_distinct(F.percentile_approx("value", fractions, accuracy)).alias("cuts"))
+                 .withColumn("single", F.lit(False)))
+        cuts = store(small.unionByName(large), "quantile-cuts")
+        sub = store(cand.join(cuts.select("key", "cuts"), "key").select(
+            (F.col("key") * B + F.size(F.filter("cuts", lambda c: c < F.col("value")))).alias("key"),
+            "k0", "k1", "value", "n"), "quantile-candidates")
+        children = F.size("cuts") + F.when(F.col("single"), 0).otherwise(1)
+        slots = targets.join(cuts, "key").select(
+            "k", "side", "local", "cuts", "single", F.explode(F.sequence(F.lit(0), children - 1)).alias("s"),
+            (F.col("key") * B).alias("_base")).select(
+            "k", "side", "local", "cuts", "single", "s", (F.col("_base") + F.col("s")).alias("key"))
+        counted = _active_totals(events(sub, ["key"]), slots, ["key"])
+        upto = Window.partitionBy("k", "side").orderBy("s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranged = counted.select("k", "side", "local", "cuts", "single", "s", "key",
+                                (F.sum("total").over(upto) - F.col("total")).alias("start"),
+                                F.sum("total").over(upto).alias("stop"))
+        picked = store(ranged.where((F.col("local") >= F.col("start")) & (F.col("local") < F.col("stop"))).select(
+            "k", "side", "key", (F.col("local") - F.col("start")).alias("local"), "single",
+            F.when(F.col("single"), F.element_at("cuts", F.col("s") + 1)).alias("value")), "quantile-picked")
+        found.append(picked.where(F.col("single")).select("k", "side", "value"))
+        targets = picked.where(~F.col("single")).select("k", "side", "key", "local")
+        if targets.isEmpty():
+            break
+        cand = sub.join(targets.select("key").distinct(), "key", "left_semi")
+    else:
+        raise RuntimeError(f"quantile search did not narrow to single values in {max_levels} levels")
+    values = found[0]
+    for f in found[1:]:
+        values = values.unionByName(f)
+    ends = values.groupBy("k").agg(F.min(F.when(F.col("side") == 0, F.col("value"))).alias("v0"),
+                                   F.min(F.when(F.col("side") == 1, F.col("value"))).alias("v1"))
+    frac = F.col("pos") - F.floor("pos")
+    return wanted.join(ends, "k").select("k", (F.col("v0") + frac * (F.col("v1") - F.col("v0"))).alias("value"))
