@@ -95,7 +95,9 @@ def fact_listings(silver: DataFrame, locations: DataFrame, properties: DataFrame
                        broadcast_offsets=True)
     loc = locations.select("location_sk", *[F.col(c).alias(f"_l_{c}") for c in LOCATION_COLUMNS])
     prop = properties.select("property_sk", *[F.col(c).alias(f"_p_{c}") for c in PROPERTY_COLUMNS])
-    date = F.broadcast(dates.select("date_sk", F.col("full_date").alias("_d_full_date")))
+    # The date dimension has one row per distinct listing date; its size is not
+    # bounded by the parser, so adaptive execution picks the join from its runtime size.
+    date = dates.select("date_sk", F.col("full_date").alias("_d_full_date"))
     joined = (
         keyed.join(loc, (F.col("country") == F.col("_l_country")) & (F.col("city") == F.col("_l_city"))
                    & F.col("neighborhood").eqNullSafe(F.col("_l_neighborhood")), "left")
@@ -109,7 +111,7 @@ def listing_star(fact: DataFrame, locations: DataFrame, properties: DataFrame, d
     """Every fact row with its dimension attributes; NULL or unmatched keys give NULL attributes."""
     star = (fact.join(locations, "location_sk", "left")
             .join(properties, "property_sk", "left")
-            .join(F.broadcast(dates), "date_sk", "left"))
+            .join(dates, "date_sk", "left"))
     return star.select(
         "listing_id", *LOCATION_COLUMNS, "property_type", "heating_type", "energy_rating", "parking",
         "full_date", "year", "quarter", "month", "month_name", *MEASURES,
