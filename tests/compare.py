@@ -44,7 +44,9 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, f"{x:.5g}" if isinstance(x, float) else str(x)) for x in row)
+    """Rounded values first, so engines that differ in the last bits sort alike; exact values break ties."""
+    rounded = tuple((x is None, f"{x:.5g}" if isinstance(x, float) else str(x)) for x in row)
+    return rounded, tuple((x is None, repr(x)) for x in row)
 
 
 def canon(rows):
