@@ -1,8 +1,9 @@
 """Exact and approximate quantiles that stay distributed.
 
 Spark's exact percentile keeps a value->count map per group and merges it in
-one task, so its memory grows with the number of distinct values. The exact
-path here instead:
+one task, so its memory grows with the number of distinct values. It is used
+only when a check shows every group has few distinct values; otherwise the
+exact path here:
 
 1. counts each distinct value (a partial aggregation, shuffled by value),
 2. cuts the distinct values of each group into order-preserving buckets at
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from domus.session import materialize as write_and_read
 
 _G = "_grp"
+# Most distinct values per group for which one task may hold a group's value counts.
+SMALL_GROUP_VALUES = 100_000
 
 
 def _with_group(df: DataFrame, group_cols):
@@ -36,9 +39,14 @@ def _with_group(df: DataFrame, group_cols):
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets: int = 128,
-                    accuracy: int = 10000, weight_col: str | None = None) -> DataFrame:
+                    accuracy: int = 10000, weight_col: str | None = None,
+                    small_group_values: int = SMALL_GROUP_VALUES) -> DataFrame:
     """Exact interpolated quantiles of `value_col` per group.
 
+    Values are first counted per (group, value). When no group has more than
+    `small_group_values` distinct values (checked with one small job), Spark's
+    percentile over the counts finishes the work, as its per-group map then
+    has a proven bound. Otherwise the bucketed path below runs.
     `weight_col`, when given, is a whole-number multiplicity of each row.
     Returns (group..., q_index, quantile, value) with one row per group that has
     a non-NULL value and per entry of `probs`.
@@ -49,7 +57,24 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets
     values = src.select(*g, F.col(value_col).cast("double").alias("v"), weight.alias("w")).where(
         F.col("v").isNotNull())
     counts = values.groupBy(*g, "v").agg(F.sum("w").alias("n")).where(F.col("n") > 0)
+    widest = counts.groupBy(*g).count().agg(F.max("count")).first()[0]
+    if widest is not None and widest <= small_group_values:
+        out = _counted_quantiles(counts, g, probs)
+    else:
+        out = _bucketed_quantiles(counts, g, probs, buckets, accuracy)
+    return out.drop(_G) if not group_cols else out
+
 
+def _counted_quantiles(counts: DataFrame, g: list, probs: list) -> DataFrame:
+    """Spark's exact percentile over (value, count) rows; each group's distinct values meet in one task."""
+    qs = counts.groupBy(*g).agg(F.percentile("v", F.array(*[F.lit(p) for p in probs]), F.col("n")).alias("qs"))
+    return qs.select(*g, F.posexplode("qs").alias("q_index", "value")).select(
+        *g, F.col("q_index").cast("long").alias("q_index"),
+        F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("q_index") + 1).alias("quantile"), "value")
+
+
+def _bucketed_quantiles(counts: DataFrame, g: list, probs: list, buckets: int, accuracy: int) -> DataFrame:
+    """Exact quantiles from (value, count) rows, sorting no more than one bucket of a group in one task."""
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(
         F.percentile_approx("v", cuts, accuracy).alias("bounds"),
@@ -91,9 +116,8 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets
              F.min(F.when(F.col("side") == 1, F.col("v"))).alias("v1"))
     )
     frac = F.col("pos") - F.floor("pos")
-    out = picked.select(*g, F.col("qi").cast("long").alias("q_index"), F.col("q").alias("quantile"),
-                        (F.col("v0") + frac * (F.col("v1") - F.col("v0"))).alias("value"))
-    return out.drop(_G) if not group_cols else out
+    return picked.select(*g, F.col("qi").cast("long").alias("q_index"), F.col("q").alias("quantile"),
+                         (F.col("v0") + frac * (F.col("v1") - F.col("v0"))).alias("value"))
 
 
 def approx_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), grid: int = 1000,
