@@ -10,7 +10,6 @@ the agreement that such bits have by chance.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,11 +51,13 @@ def signatures(texts: pa.Array) -> np.ndarray:
     least = np.full(len(texts) * BINS, _EMPTY)
     np.minimum.at(least, text * BINS + (hashes >> np.uint64(56)).astype(np.int64), hashes & np.uint64((1 << 56) - 1))
     filled = _fill_empty(least.reshape(-1, BINS))
-    return np.where(filled == _EMPTY, 0, mix(filled) & np.uint64((1 << BITS) - 1)).astype(np.uint8)
+    # Bins that borrowed the same value get bits of their own, or else they would all agree by one chance.
+    own = mix(filled + np.arange(BINS, dtype=np.uint64) * np.uint64(1 << 56))
+    return np.where(filled == _EMPTY, 0, own & np.uint64((1 << BITS) - 1)).astype(np.uint8)
 
 
 def with_fingerprint(texts: DataFrame, column: str = "text", into: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of the texts in `column` as base64 text; null counts as empty. A column `into` is replaced."""
+    """Add the fingerprint of the texts in `column` as hexadecimal text; null counts as empty. A column `into` is replaced."""
 
     @F.pandas_udf("string")
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -65,18 +66,17 @@ def with_fingerprint(texts: DataFrame, column: str = "text", into: str = "finger
             for part in slices(pa.record_batch({"text": pa.array(batch, pa.large_string())}), "text"):
                 bins = signatures(part.column(0))
                 packed = (bins[:, 0::2] << np.uint8(BITS)) | bins[:, 1::2]
-                out += [base64.b64encode(row.tobytes()).decode() for row in packed]
+                out += [row.tobytes().hex() for row in packed]
             yield pd.Series(out, dtype=object)
 
     return texts.withColumn(into, pack(column))
 
 
-@F.pandas_udf("double")
 def _likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     both = (left.notna() & right.notna()).to_numpy()
     result = np.full(len(left), np.nan)
     if both.any():
-        a, b = (np.frombuffer(base64.b64decode("".join(side[both])), np.uint8).reshape(-1, BINS * BITS // 8) for side in (left, right))
+        a, b = (np.frombuffer(bytes.fromhex("".join(side[both])), np.uint8).reshape(-1, BINS * BITS // 8) for side in (left, right))
         apart = a ^ b
         agree = ((apart & 15 == 0).sum(axis=1) + (apart >> 4 == 0).sum(axis=1)) / BINS
         chance = 2.0**-BITS
@@ -86,4 +86,4 @@ def _likeness(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def likeness(left: str | Column, right: str | Column) -> Column:
     """Estimated Jaccard similarity (0 to 1) of the five-word shingles behind two fingerprints; null if either is null."""
-    return _likeness(left, right)
+    return F.pandas_udf(_likeness, "double")(left, right)

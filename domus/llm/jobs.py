@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domus.llm import language
 from domus.llm.boilerplate import drop_site_lines, visible_text
 from domus.llm.contamination import find_leaks
+from domus.llm.licenses import find_licenses
 from domus.llm.packing import pack, token_count
+from domus.llm.secrets import find_secrets
 from domus.sources.tables import read_table
 
 
@@ -37,3 +39,25 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """A place in a training sequence for every document."""
     documents = read_table(spark, folder, "documents").select("doc_id", token_count("text").alias("tokens"))
     return pack(documents, "doc_id", "tokens")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices of all documents."""
+    return find_licenses(read_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: counts by kind, a digest of those with a form of their own, and all spans."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    own_form = ("assign", "access", "hex")
+    found = found.withColumn("base", F.filter("secrets", lambda s: s["kind"].isin(*own_form)))
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in own_form],
+        F.sha2(listed("base"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
