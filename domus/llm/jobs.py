@@ -9,6 +9,7 @@ from domus.llm import language
 from domus.llm.boilerplate import drop_site_lines, visible_text
 from domus.llm.contamination import find_leaks
 from domus.llm.licenses import find_licenses
+from domus.llm.near_duplicates import near_duplicates
 from domus.llm.packing import pack, token_count
 from domus.llm.secrets import find_secrets
 from domus.sources.tables import read_table
@@ -61,3 +62,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in own_form],
         F.sha2(listed("base"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies, by four-word shingles; the first of each group is kept."""
+    groups = near_duplicates(read_table(spark, folder, "documents"), size=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
