@@ -11,6 +11,7 @@ from domus.llm.contamination import find_leaks
 from domus.llm.licenses import find_licenses
 from domus.llm.near_duplicates import near_duplicates
 from domus.llm.packing import pack, token_count
+from domus.llm.repeats import cut_repeats
 from domus.llm.secrets import find_secrets
 from domus.sources.tables import read_table
 
@@ -68,3 +69,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, by four-word shingles; the first of each group is kept."""
     groups = near_duplicates(read_table(spark, folder, "documents"), size=4)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    return cut_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

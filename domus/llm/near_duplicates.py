@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domus.llm.components import connected_components
-from domus.llm.strings import mix, shingles, slices, utf8, word_hashes
+from domus.llm.strings import mix, runs, shingles, slices, utf8, word_hashes
 from domus.session import materialize
 
 TREES = 8
@@ -89,7 +89,7 @@ def _candidate_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 def _compare_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Within each node, each class joined to the least id that it may be connected with; rows come sorted by node."""
-    for group in _runs(batches, ["path"]):
+    for group in runs(batches, ["path"]):
         ids = group.column("id").to_numpy()
         if len(ids) < 2:
             continue
@@ -106,23 +106,6 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
             yield pa.RecordBatch.from_arrays([pa.array(label[shared]), pa.array(ids[shared])], names=["family", "id"])
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The rows of each run of equal keys, also where it goes on in the next batch."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        values = np.stack([batch.column(key).to_numpy() for key in keys], axis=1)
-        begins = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]).any(axis=1)]))
-        for start, end in zip(begins, [*begins[1:], len(values)]):
-            if held and tuple(values[start]) != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-            last = tuple(values[start])
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def linked_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the least id among the sets that it is connected with by links of `percent` similarity.
 
@@ -150,7 +133,7 @@ def _confirm(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Compare the texts of each `cell` of a family: each `id` with the least `root` that it is linked to there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _runs(batches, ["family", "cell"]):
+        for group in runs(batches, ["family", "cell"]):
             ids = group.column("id").to_numpy()
             sets = [s for part in slices(group.select(["text"]).combine_chunks().to_batches()[0], "text") for s in shingle_sets(part.column(0), size)]
             yield pa.RecordBatch.from_arrays([group.column("family").combine_chunks(), pa.array(ids), pa.array(linked_sets(ids, sets, percent))],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -76,3 +78,20 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each run of equal keys, also where it goes on in the next batch."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        values = np.stack([batch.column(key).to_numpy() for key in keys], axis=1)
+        begins = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]).any(axis=1)]))
+        for start, end in zip(begins, [*begins[1:], len(values)]):
+            if held and tuple(values[start]) != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = tuple(values[start])
+    if held:
+        yield pa.Table.from_batches(held)
