@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ from domus.session import materialize
 TREES = 8
 #: Minwise tokens of each text: the first ones root the trees, all serve for branching and for the estimate.
 TOKENS = 64
-#: A node of more classes branches, this many times each, down to this depth.
-NODE, BRANCHES, DEPTH = 256, 3, 3
+#: A node of more classes branches, by this many tokens each time.
+NODE, BRANCHES = 256, 2
+#: Estimated similarity with a large node's first class from which on a class leaves the tree with it.
+LEAVING = 0.7
 #: Classes whose estimated similarity falls short by more than this are no candidates: four standard deviations.
 MARGIN = 0.2
 #: Texts of a candidate group that one task compares at once.
@@ -67,24 +70,45 @@ def _token(index: Column) -> Column:
     return F.substring("tokens", index * 4 + 1, F.lit(4))
 
 
-def _candidate_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The small nodes of all trees, and the nodes still large at the greatest depth: `path`, `id` each."""
+def _agreement(tokens: pd.Series, others: pd.Series) -> pd.Series:
+    """Estimated similarity: the share of minwise tokens that two classes have in common."""
+    left, right = (np.frombuffer(b"".join(side), ">u4").reshape(-1, TOKENS) for side in (tokens, others))
+    return pd.Series((left == right).mean(axis=1))
+
+
+def _candidates(classes: DataFrame, percent: int) -> DataFrame:
+    """Families of classes that may be linked: `family` (the least id of one node's candidates) and `id`.
+
+    In a node too large to compare, the classes near its first one form a
+    family and branch no more, so a mass of near copies costs one comparison
+    each. As Jaccard distance obeys the triangle inequality, all that such a
+    class may be linked with is not much farther from the first one and joins
+    the family too. The others branch by further tokens.
+    """
     level = classes.select("id", F.explode(F.array(*[F.xxhash64(F.lit(t), _token(F.lit(t))) for t in range(TREES)])).alias("path"))
-    small = []
-    for depth in range(DEPTH + 1):
+    small, families = [], []
+    near = F.pandas_udf(_agreement, "double")
+    while True:
         level = materialize(level, "nodes")
         sizes = level.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
         level = materialize(level.join(sizes, "path"), "nodes")
         small.append(level.where(F.col("n") <= NODE).select("path", "id"))
         large = level.where(F.col("n") > NODE).select("path", "id")
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, small), None
-        if depth < DEPTH:
-            chosen = F.pmod(F.xxhash64("path", "branch"), F.lit(TOKENS)).cast("int")
-            level = large.join(classes.select("id", "tokens"), "id").select(
-                "id", "path", "tokens", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch")
-            ).select("id", F.xxhash64("path", "branch", _token(chosen)).alias("path"))
-    return reduce(DataFrame.unionByName, small), large
+            break
+        first = large.groupBy("path").agg(F.min("id").alias("family")).join(
+            classes.select(F.col("id").alias("family"), F.col("tokens").alias("first")), "family")
+        rated = materialize(large.join(classes.select("id", "tokens"), "id").join(first, "path").select(
+            "path", "id", "tokens", "family", near("tokens", "first").alias("near")), "nodes")
+        families.append(rated.where(F.col("near") >= LEAVING - (1 - percent / 100) - 1.5 * MARGIN).select("family", "id"))
+        chosen = F.pmod(F.xxhash64("path", "branch"), F.lit(TOKENS)).cast("int")
+        level = rated.where((F.col("near") < LEAVING) & (F.col("id") != F.col("family"))).select(
+            "id", "path", "tokens", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch")
+        ).select("id", F.xxhash64("path", "branch", _token(chosen)).alias("path"))
+    nodes = reduce(DataFrame.unionByName, small).join(classes, "id").select("path", "id", "tokens")
+    compared = nodes.repartition("path").sortWithinPartitions("path").mapInArrow(
+        lambda batches: _compare_nodes(batches, percent / 100 - MARGIN), "family long, id long")
+    return reduce(DataFrame.unionByName, families, compared).distinct()
 
 
 def _compare_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -147,12 +171,13 @@ def _links(families: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     """Edges `id`, `root` of the texts that are linked within a family.
 
     A family of more than `BLOCK` texts is dealt to blocks, each with the
-    family's first text. Texts not connected with it there then meet every
+    family's first text. Texts are fetched by a sort-merge join at any size, so
+    that the work grows evenly. Texts not connected with it there then meet every
     block, in blocks of their own, so no link between two blocks is missed.
     """
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = materialize(
-        families.join(blocks, "family").join(texts, "id")
+        families.join(blocks, "family").join(texts.hint("merge"), "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), "families")
     everywhere = F.when(F.col("id") == F.col("family"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     first = materialize(_confirm(members.withColumn("cell", F.explode(everywhere)), size, percent), "links")
@@ -184,13 +209,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     same = ["high", "low", "n_shingles"]
     copies = materialize(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("class")), "classes")
     classes = sketches.select("id", "tokens").join(copies.select(F.col("class").alias("id")), "id")
-    small, large = _candidate_nodes(classes)
-    nodes = small.join(classes, "id").select("path", "id", "tokens").repartition("path").sortWithinPartitions("path")
-    families = nodes.mapInArrow(lambda batches: _compare_nodes(batches, percent / 100 - MARGIN), "family long, id long")
-    if large is not None:
-        least = large.groupBy("path").agg(F.min("id").alias("family"))
-        families = families.unionByName(large.join(least, "path").select("family", "id"))
-    families = materialize(families.distinct(), "candidates")
+    families = materialize(_candidates(classes, percent), "candidates")
     roots = connected_components(_links(families, rows, size, percent))
     return (
         sketches.select("id", *same).join(copies, same, "left")
