@@ -24,10 +24,14 @@ from domus.session import materialize
 
 LENGTH = 50
 #: Bytes of the grams whose least hash picks the shard.
-GRAM = 20
+GRAM = 16
 #: Bytes that one suffix array holds.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
+#: Buckets for each shuffle partition; a task holds one at a time.
+BUCKETS = 3
 
+#: The span of a text that is gone as a whole.
+_WHOLE = np.array([0, np.iinfo(np.int64).max]).tobytes()
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -91,24 +95,38 @@ def _dealt(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _send_hashes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("id").to_numpy()
+        ids, copies = batch.column("id").to_numpy(), batch.column("copy").to_numpy()
         seen, first = [], 0
         for part in slices(batch, "text"):
             text, _, _, hashes = segments(*utf8(part.column("text")))
-            seen.append((ids[first + text], hashes))
+            seen.append((ids[first + text], copies[first + text], hashes))
             first += part.num_rows
-        owner, hashes = (np.concatenate(column) for column in zip(*seen)) if seen else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        if not seen:
+            continue
+        owner, copy, hashes = (np.concatenate(column) for column in zip(*seen))
         bucket, codes = _codes(hashes, buckets)
-        rows = [(b, codes[at].astype(np.uint32).tobytes(), owner[at].tobytes()) for b, at in _dealt(bucket)]
+        rows = [(b, codes[at].astype(np.uint32).tobytes(), owner[at].tobytes(), copy[at].tobytes()) for b, at in _dealt(bucket)]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "codes", "owners"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "codes", "owners", "copies"])
 
 
 def _shared_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text the codes that another text has too, as far as they lie in one bucket."""
+    """For each text the codes that another text has too, as far as they lie in one bucket.
+
+    Copies of a whole text have the same codes and meet in every bucket of
+    theirs. Only the first is compared further; the others get an empty value.
+    """
     for rows in runs(batches, ["bucket"]):
         codes = np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.uint32)
-        owners = np.frombuffer(b"".join(rows.column("owners").to_pylist()), np.int64)
+        owners, copies = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.int64) for c in ("owners", "copies"))
+        same, which = np.unique(copies, return_inverse=True)
+        least = np.full(len(same), np.iinfo(np.int64).max)
+        np.minimum.at(least, which, owners)
+        later = np.unique(owners[owners != least[which]])
+        if len(later):
+            yield pa.RecordBatch.from_arrays([pa.array(later), pa.array([b""] * len(later))], names=["id", "codes"])
+        own = owners == least[which]
+        codes, owners = codes[own], owners[own]
         order = np.argsort(codes, kind="stable")
         codes, owners = codes[order], owners[order]
         begins = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
@@ -274,7 +292,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append((key, len(data), [], data))
                 continue
             spans = np.frombuffer(b"".join(blobs), np.int64).reshape(-1, 2)
-            spans = spans[np.argsort(spans[:, 0])]
+            spans = np.minimum(spans[np.argsort(spans[:, 0])], len(data))
             reach = np.maximum.accumulate(spans[:, 1])
             fresh = np.concatenate([[True], spans[1:, 0] > reach[:-1]])
             starts, ends = spans[fresh, 0].tolist(), reach[np.append(np.flatnonzero(fresh)[1:], len(spans)) - 1].tolist()
@@ -293,14 +311,16 @@ def cut_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     the other bytes end to end; a cut may part a character. Null texts are empty.
     Texts are compared as given: what was removed from one still counts for others.
     """
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    hashes = rows.mapInArrow(lambda batches: _send_hashes(batches, buckets), "bucket long, codes binary, owners binary")
-    shared = hashes.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_codes, "id long, codes binary")
-    wanted = rows.join(shared.groupBy("id").agg(F.collect_list("codes").alias("codes")), "id")
+    hashes = rows.withColumn("copy", F.xxhash64("text", F.length("text"), F.md5("text"))).mapInArrow(
+        lambda batches: _send_hashes(batches, buckets), "bucket long, codes binary, owners binary, copies binary")
+    shared = materialize(hashes.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_codes, "id long, codes binary"), "shared")
+    wanted = rows.hint("merge").join(shared.where(F.length("codes") > 0).groupBy("id").agg(F.collect_list("codes").alias("codes")), "id")
     sent = wanted.select("id", "text", "codes").mapInArrow(
         lambda batches: _send_segments(batches, buckets), "bucket long, data binary, owners binary, starts binary, sizes binary")
-    repeated = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "id long, spans binary")
-    spans = materialize(repeated, "repeats").groupBy("id").agg(F.collect_list("spans").alias("spans"))
-    cut = rows.join(spans, "id", "left").select("id", "text", "spans")
+    repeated = materialize(sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "id long, spans binary"), "repeats")
+    copies = shared.where(F.length("codes") == 0).select("id", F.lit(bytearray(_WHOLE)).alias("spans")).distinct()
+    spans = repeated.unionByName(copies).groupBy("id").agg(F.collect_list("spans").alias("spans"))
+    cut = rows.hint("merge").join(spans, "id", "left").select("id", "text", "spans")
     return cut.mapInArrow(_cut, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary").withColumnRenamed("id", key)
