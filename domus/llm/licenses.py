@@ -50,9 +50,8 @@ _WORD = re.compile(r"[^\W_]+")
 Match = tuple[str, float, int, int]
 
 
-def bigrams(text: str) -> Counter:
+def bigrams(words: Sequence[str]) -> Counter:
     """Counts of neighbouring words; a single word stands for itself."""
-    words = _WORD.findall(text.lower())
     return Counter(zip(words, words[1:])) if len(words) > 1 else Counter(words)
 
 
@@ -61,7 +60,7 @@ class Templates:
 
     def __init__(self, texts: Mapping[str, Sequence[str]], least: float):
         self.least = least
-        rows = sorted(((bigrams(text), name) for name, wordings in texts.items() for text in wordings), key=lambda row: row[0].total())
+        rows = sorted(((bigrams(_WORD.findall(text.lower())), name) for name, wordings in texts.items() for text in wordings), key=lambda row: row[0].total())
         self.counts, self.names = [c for c, _ in rows], [name for _, name in rows]
         self.sizes = [c.total() for c in self.counts]
         self.known = set().union(*self.counts)
@@ -84,28 +83,26 @@ class Templates:
         bigrams half or more occur in templates; a run that matches stands for its lines.
         """
         matches: list[Match] = []
-        run: list[tuple[int, Counter]] = []
+        run: list[tuple[int, list[str]]] = []
         for number, line in enumerate([*(text or "").split("\n"), ""]):
-            counts = self._familiar(line)
-            if counts:
-                run.append((number, counts))
+            words = _WORD.findall(line.lower())
+            if self._familiar(words):
+                run.append((number, words))
                 continue
             if run:
-                whole = self.best(sum((c for _, c in run), Counter())) if len(run) > 1 else None
+                whole = self.best(bigrams([word for _, words in run for word in words])) if len(run) > 1 else None
                 if whole:
                     matches.append((whole[1], whole[0], run[0][0], run[-1][0]))
                 else:
-                    matches += [(one[1], one[0], n, n) for n, c in run if (one := self.best(c))]
+                    matches += [(one[1], one[0], n, n) for n, words in run if (one := self.best(bigrams(words)))]
                 run = []
         return matches
 
-    def _familiar(self, line: str) -> Counter | None:
-        words = _WORD.findall(line.lower())
+    def _familiar(self, words: list[str]) -> bool:
         # A quick look at the words spares most lines the bigrams.
         if not words or 2 * sum(map(self.words.__contains__, words)) < len(words):
-            return None
-        counts = Counter(zip(words, words[1:])) if len(words) > 1 else Counter(words)
-        return counts if 2 * sum(n for pair, n in counts.items() if pair in self.known) >= counts.total() else None
+            return False
+        return len(words) == 1 or 2 * sum(map(self.known.__contains__, zip(words, words[1:]))) >= len(words) - 1
 
 
 def find_licenses(texts: DataFrame, key: str = "doc_id", column: str = "text", templates: Mapping[str, Sequence[str]] = TEMPLATES,
