@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from domus.functions.text import trim_spaces
 
 # Optional sign, digits with an optional point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number: optional sign and digits only.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def is_number(c: Column) -> Column:

@@ -10,6 +10,7 @@ from domus.operators.checks import gate, gold_checks, silver_checks
 from domus.operators.silver import DEFAULT_AS_OF, silver_frame
 from domus.operators.star import gold_frames, listing_star
 from domus.plans.warehouse import Warehouse
+from domus.session import materialize
 from domus.sources.tables import read_raw
 
 SILVER_TABLE = "listings"
@@ -38,13 +39,13 @@ def star_from_gold(gold: dict) -> DataFrame:
 
 
 def star_frame(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The star over raw rows without writing tables; for read-only report queries."""
-    return star_from_gold(gold_frames(silver_frame(raw, as_of)))
+    """The star over raw rows, for report queries; silver is written once, as every table of the star reads it."""
+    return star_from_gold(gold_frames(materialize(silver_frame(raw, as_of), "silver")))
 
 
 def star_with_condition(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The star plus the cleaned condition of each listing's kept raw row, never filled."""
-    return star_from_gold(gold_frames(silver_frame(raw, as_of, keep_condition=True)))
+    return star_from_gold(gold_frames(materialize(silver_frame(raw, as_of, keep_condition=True), "silver")))
 
 
 def silver_build_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,9 +36,10 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(tmp, p, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -90,7 +91,7 @@ class Warehouse:
         for name, df in frames.items():
             df.write.mode("overwrite").parquet(self.path("gold", f"{version}/{name}"))
         write_text_atomically(self.spark, self.path("gold", GOLD_POINTER), version)
-        return {name: self.read_gold(name) for name in frames}
+        return {name: self.read("gold", f"{version}/{name}") for name in frames}
 
     def read_gold(self, name: str) -> DataFrame:
         version = read_text(self.spark, self.path("gold", GOLD_POINTER))
