@@ -80,7 +80,7 @@ class Templates:
         """Licence, coefficient, first and last line of every passage that is a notice.
 
         Passages are single lines and runs of neighbouring lines of whose
-        bigrams half or more occur in templates; a run that matches stands for its lines.
+        bigrams half or more occur in templates; a run counts where none of its lines matches by itself.
         """
         matches: list[Match] = []
         run: list[tuple[int, list[str]]] = []
@@ -90,11 +90,9 @@ class Templates:
                 run.append((number, words))
                 continue
             if run:
-                whole = self.best(bigrams([word for _, words in run for word in words])) if len(run) > 1 else None
-                if whole:
-                    matches.append((whole[1], whole[0], run[0][0], run[-1][0]))
-                else:
-                    matches += [(one[1], one[0], n, n) for n, words in run if (one := self.best(bigrams(words)))]
+                whole = self.best(bigrams([word for _, words in run for word in words]))
+                single = [(one[1], one[0], n, n) for n, words in run if (one := self.best(bigrams(words)))]
+                matches += [(whole[1], whole[0], run[0][0], run[-1][0])] if whole and not single else single
                 run = []
         return matches
 
