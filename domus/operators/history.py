@@ -129,7 +129,7 @@ def refresh_backfill(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
 
     stamps = raw.select(F.col(LOAD_STAMP).alias("stamp")).distinct()
     # One row per load stamp: bounded by the number of loads, numbered in one task.
-    index = F.broadcast(stamps.withColumn("k", F.row_number().over(Window.orderBy("stamp"))).cache())
+    index = materialize(stamps.withColumn("k", F.row_number().over(Window.orderBy("stamp"))), "load-index")
     n_loads = index.count()
     start = index.select(F.col("stamp").alias(text), F.col("k").alias("k0"))
     stop = index.select(F.col("stamp").alias("_next"), F.col("k").alias("k1"))

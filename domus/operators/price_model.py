@@ -4,15 +4,14 @@ Silver fills a missing price with the median of all prices, which puts a
 studio and a villa at the same value. This model learns the logarithm of the
 price from the listing's other attributes (surface, rooms, bathrooms, floor,
 age, parking, and the property type, country, city, heating and energy rating
-as one-hot categories) over every listing whose price is known, and predicts
+as hashed categories) over every listing whose price is known, and predicts
 the price of the listings where it is missing.
 
 Everything is a Spark ML pipeline, so it runs in the JVM and scales with the
-data: the category indexers and the numeric imputer each take one aggregation
-pass, and the linear regression solves its normal equations from one
-tree-aggregated pass over the training rows (the feature vector is a few
-dozen wide, far below the solver's switch to iterative fitting). No row or
-group is gathered on the driver; only the fitted coefficients are.
+data: categories are hashed into a vector of fixed width, the numeric imputer
+takes one aggregation pass, and the linear regression is fitted iteratively
+with tree-aggregated gradients. No row, group or list of categories is
+gathered on the driver; only the fitted coefficients are.
 """
 
 from __future__ import annotations
@@ -20,16 +19,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from domus.operators.stats import column_medians
+
 CATEGORIES = ["property_type", "country", "city", "heating_type", "energy_rating"]
 NUMBERS = ["log_surface", "num_rooms_in", "num_bathrooms_in", "floor_in", "age", "has_parking"]
 LABEL = "log_price"
 # L2 penalty on the standardised coefficients; keeps rare cities from fitting noise.
 RIDGE = 0.01
+# Width of the hashed category vector, however many cities there are.
+CATEGORY_FEATURES = 1 << 14
 
 
 def model_inputs(as_of_year: int) -> dict:
@@ -57,16 +60,13 @@ def model_frame(latest: DataFrame, as_of_year: int) -> DataFrame:
 
 def price_pipeline() -> Pipeline:
     levels = [f"{c}_level" for c in CATEGORIES]
-    indexed = [f"{c}_ix" for c in CATEGORIES]
-    encoded = [f"{c}_oh" for c in CATEGORIES]
     filled = [f"{c}_f" for c in NUMBERS]
     return Pipeline(stages=[
-        StringIndexer(inputCols=levels, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        FeatureHasher(inputCols=levels, outputCol="categories", numFeatures=CATEGORY_FEATURES),
         Imputer(inputCols=NUMBERS, outputCols=filled, strategy="median"),
-        VectorAssembler(inputCols=filled + encoded, outputCol="features"),
+        VectorAssembler(inputCols=[*filled, "categories"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="log_estimate",
-                         regParam=RIDGE, elasticNetParam=0.0, standardization=True),
+                         regParam=RIDGE, elasticNetParam=0.0, standardization=True, solver="l-bfgs"),
     ])
 
 
@@ -122,11 +122,9 @@ def held_out_errors(latest: DataFrame, as_of: dt.datetime, test_share: float = 0
     held = bucket < int(test_share * 1000)
     train, test = frame.where(~held), frame.where(held)
     model = fit_price_model(train)
-    median = train.agg(F.median("price")).first()[0]
-    scored = estimate(model, test)
+    median = column_medians(train, ["price"]).first()[0]
     err = lambda guess: F.abs(guess - F.col("price")) / F.col("price")
-    return scored.agg(
-        F.count(F.lit(1)).alias("held_out_listings"),
-        F.median(err(F.col("estimated_price"))).alias("model_error"),
-        F.median(err(F.lit(median))).alias("median_error"),
-    )
+    errors = estimate(model, test).select(
+        err(F.col("estimated_price")).alias("model_error"), err(F.lit(median)).alias("median_error"))
+    return column_medians(errors, ["model_error", "median_error"]).select(
+        F.lit(test.count()).cast("long").alias("held_out_listings"), "model_error", "median_error")

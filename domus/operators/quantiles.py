@@ -1,33 +1,28 @@
 """Exact and approximate quantiles that stay distributed.
 
 Spark's exact percentile keeps a value->count map per group and merges it in
-one task, so its memory grows with the number of distinct values. It is used
-only when a check shows every group has few distinct values; otherwise the
-exact path here:
+one task, so its memory grows with the number of distinct values. The exact
+path here instead
 
 1. counts each distinct value (a partial aggregation, shuffled by value),
-2. cuts the distinct values of each group into order-preserving buckets at
-   the boundaries of a quantile sketch,
-3. sums the rows per bucket and turns the sums into rank offsets (a table of
-   groups x buckets rows),
-4. ranks exactly only the values of the buckets that hold a wanted rank.
-
-The only sorted-in-one-task data is one bucket, about 1/buckets of a group's
-distinct values. Quantiles interpolate linearly between the values at
+2. deals the counts out by range, so that each partition holds one stretch of
+   a group's values, and writes them once,
+3. sums the rows per partition, which tells where each wanted rank lies,
+4. ranks exactly only the values of those partitions.
+
+No task sorts more than one partition of the distinct values. Quantiles interpolate linearly between the values at
 positions floor(q*(n-1)) and ceil(q*(n-1)), counting from 0, so the median of
 an even count is the mean of the two middle values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domus.session import materialize as write_and_read
 
 _G = "_grp"
-# Most distinct values per group for which one task may hold a group's value counts.
-SMALL_GROUP_VALUES = 100_000
 
 
 def _with_group(df: DataFrame, group_cols):
@@ -38,88 +33,48 @@ def _with_group(df: DataFrame, group_cols):
     return df, g
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets: int = 128,
-                    accuracy: int = 10000, weight_col: str | None = None,
-                    small_group_values: int = SMALL_GROUP_VALUES) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), weight_col: str | None = None) -> DataFrame:
     """Exact interpolated quantiles of `value_col` per group.
 
-    Values are first counted per (group, value). When no group has more than
-    `small_group_values` distinct values (checked with one small job), Spark's
-    percentile over the counts finishes the work, as its per-group map then
-    has a proven bound. Otherwise the bucketed path below runs.
     `weight_col`, when given, is a whole-number multiplicity of each row.
     Returns (group..., q_index, quantile, value) with one row per group that has
-    a non-NULL value and per entry of `probs`.
+    a non-NULL value and per entry of `probs`. A NULL group is a group.
     """
-    probs = [float(p) for p in probs]
     src, g = _with_group(df, group_cols)
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    values = src.select(*g, F.col(value_col).cast("double").alias("v"), weight.alias("w")).where(
-        F.col("v").isNotNull())
+    values = src.select(*g, F.col(value_col).cast("double").alias("v"), weight.alias("w")).where(F.col("v").isNotNull())
     counts = values.groupBy(*g, "v").agg(F.sum("w").alias("n")).where(F.col("n") > 0)
-    widest = counts.groupBy(*g).count().agg(F.max("count")).first()[0]
-    if widest is not None and widest <= small_group_values:
-        out = _counted_quantiles(counts, g, probs)
-    else:
-        out = _bucketed_quantiles(counts, g, probs, buckets, accuracy)
+    counts = write_and_read(counts.repartitionByRange(*g, "v").withColumn("part", F.spark_partition_id()), "value-counts")
+
+    # One row per group and partition that holds it: about as many as groups and partitions together.
+    upto = Window.partitionBy(*g).orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = counts.groupBy(*g, "part").agg(F.sum("n").alias("held")).select(
+        *[F.col(c).alias(f"_{c}") for c in g], F.col("part").alias("_part"),
+        (F.sum("held").over(upto) - F.col("held")).alias("start"), F.sum("held").over(upto).alias("stop"),
+        F.sum("held").over(Window.partitionBy(*g)).alias("total"))
+
+    def target(index: int, prob: float, end) -> Column:
+        position = F.lit(prob) * (F.col("total") - 1)
+        return F.struct(F.lit(index).cast("long").alias("q_index"), F.lit(prob).alias("quantile"),
+                        (position - F.floor(position)).alias("between"), end(position).cast("long").alias("rank"))
+
+    def in_span(start: str, stop: str):
+        return lambda t: (t["rank"] >= F.col(start)) & (t["rank"] < F.col(stop))
+
+    targets = F.array(*[target(i, float(p), end) for i, p in enumerate(probs) for end in (F.floor, F.ceil)])
+    wanted = parts.withColumn("targets", F.filter(targets, in_span("start", "stop"))).where(F.size("targets") > 0)
+    same_part = F.col("part") == F.col("_part")
+    for c in g:
+        same_part &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    within = Window.partitionBy(*g, "part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.join(wanted, same_part).withColumn("last", F.col("start") + F.sum("n").over(within)).withColumn(
+        "first", F.col("last") - F.col("n"))
+    ends = ranked.select(*g, "v", F.explode(F.filter("targets", in_span("first", "last"))).alias("t")).select(*g, "v", "t.*")
+    out = ends.groupBy(*g, "q_index", "quantile", "between").agg(F.min("v").alias("lower"), F.max("v").alias("upper")).select(
+        *g, "q_index", "quantile", (F.col("lower") + F.col("between") * (F.col("upper") - F.col("lower"))).alias("value"))
     return out.drop(_G) if not group_cols else out
 
 
-def _counted_quantiles(counts: DataFrame, g: list, probs: list) -> DataFrame:
-    """Spark's exact percentile over (value, count) rows; each group's distinct values meet in one task."""
-    qs = counts.groupBy(*g).agg(F.percentile("v", F.array(*[F.lit(p) for p in probs]), F.col("n")).alias("qs"))
-    return qs.select(*g, F.posexplode("qs").alias("q_index", "value")).select(
-        *g, F.col("q_index").cast("long").alias("q_index"),
-        F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("q_index") + 1).alias("quantile"), "value")
-
-
-def _bucketed_quantiles(counts: DataFrame, g: list, probs: list, buckets: int, accuracy: int) -> DataFrame:
-    """Exact quantiles from (value, count) rows, sorting no more than one bucket of a group in one task."""
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*g).agg(
-        F.percentile_approx("v", cuts, accuracy).alias("bounds"),
-        F.sum("n").alias("total"),
-    )
-    bucketed = counts.join(bounds.select(*g, "bounds"), g).select(
-        *g, "v", "n", F.size(F.filter("bounds", lambda b: b < F.col("v"))).alias("b")
-    )
-    per_bucket = bucketed.groupBy(*g, "b").agg(F.sum("n").alias("bn"))
-    running = Window.partitionBy(*g).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = per_bucket.select(*g, "b", (F.sum("bn").over(running) - F.col("bn")).alias("start"),
-                                F.sum("bn").over(running).alias("stop"))
-
-    wanted = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(p).alias("q")) for i, p in enumerate(probs)])
-    targets = (
-        bounds.select(*g, "total", F.explode(wanted).alias("t"))
-        .select(*g, F.col("t.qi").alias("qi"), F.col("t.q").alias("q"),
-                (F.col("t.q") * (F.col("total") - 1)).alias("pos"))
-        .select(*g, "qi", "q", "pos", F.explode(F.array(
-            F.struct(F.lit(0).alias("side"), F.floor("pos").cast("long").alias("rank")),
-            F.struct(F.lit(1).alias("side"), F.ceil("pos").cast("long").alias("rank")),
-        )).alias("r"))
-        .select(*g, "qi", "q", "pos", "r.side", "r.rank")
-    )
-    located = targets.join(offsets, g).where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("stop")))
-
-    needed = located.select(*g, "b").distinct()
-    inside = Window.partitionBy(*g, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        bucketed.join(needed, g + ["b"], "left_semi")
-        .select(*g, "b", "v", (F.sum("n").over(inside) - F.col("n")).alias("lo"), F.sum("n").over(inside).alias("hi"))
-    )
-    picked = (
-        located.select(*g, "b", "qi", "q", "pos", "side", (F.col("rank") - F.col("start")).alias("local"))
-        .join(ranked, g + ["b"])
-        .where((F.col("local") >= F.col("lo")) & (F.col("local") < F.col("hi")))
-        .groupBy(*g, "qi", "q", "pos")
-        .agg(F.min(F.when(F.col("side") == 0, F.col("v"))).alias("v0"),
-             F.min(F.when(F.col("side") == 1, F.col("v"))).alias("v1"))
-    )
-    frac = F.col("pos") - F.floor("pos")
-    return picked.select(*g, F.col("qi").cast("long").alias("q_index"), F.col("q").alias("quantile"),
-                         (F.col("v0") + frac * (F.col("v1") - F.col("v0"))).alias("value"))
-
-
 def approx_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), grid: int = 1000,
                      accuracy: int = 10000) -> DataFrame:
     """Sketch-based interpolated quantiles per group, in bounded memory.
@@ -187,7 +142,7 @@ def interval_counts(periods: DataFrame, steps: int) -> DataFrame:
 
 
 def interval_quantile(periods: DataFrame, steps: int, q: float = 0.5, buckets: int = 128,
-                      accuracy: int = 10000, max_levels: int = 8, materialize=None) -> DataFrame:
+                      accuracy: int = 10000, materialize=None) -> DataFrame:
     """Exact interpolated quantile, at every step 1..steps, of the values active at that step.
 
     `periods` holds (k0, k1, value, n): n copies of `value` are active from
@@ -222,7 +177,8 @@ def interval_quantile(periods: DataFrame, steps: int, q: float = 0.5, buckets: i
         "k", "t.side", F.lit(0).cast("long").alias("key"), "t.local")
     cand = priced.withColumn("key", F.lit(0).cast("long"))
     found = []
-    for _ in range(max_levels):
+    # Every level cuts a range at least once below its greatest value, so the search ends.
+    while True:
         distinct_values = cand.select("key", "value").distinct()
         counts = distinct_values.groupBy("key").agg(F.count(F.lit(1)).alias("nd"))
         small = (distinct_values.join(counts.where(F.col("nd") <= B), "key")
@@ -254,8 +210,6 @@ def interval_quantile(periods: DataFrame, steps: int, q: float = 0.5, buckets: i
         if targets.isEmpty():
             break
         cand = sub.join(targets.select("key").distinct(), "key", "left_semi")
-    else:
-        raise RuntimeError(f"quantile search did not narrow to single values in {max_levels} levels")
     values = found[0]
     for f in found[1:]:
         values = values.unionByName(f)

@@ -1,40 +1,38 @@
 """Gold: a star schema of three dimensions and one listing fact.
 
 Surrogate keys are dense 1..N in a global sort order. A global row_number()
-runs in a single task, so keys are assigned in two levels instead: rows fall
-into order-preserving buckets, the rows per bucket become offsets (a table of
-one row per bucket), and row_number() runs within each bucket in parallel.
+runs in a single task, so rows are sorted by range partition instead, and each
+row's place in its partition is added to the rows of the partitions before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from domus.schema import FACT_COLUMNS, LOCATION_COLUMNS, MEASURES, PROPERTY_COLUMNS
+from domus.session import materialize
 
-# Upper bound on buckets for the fact's numbering; the offsets table has this many rows at most.
-MAX_KEY_BUCKETS = 4096
-ROWS_PER_KEY_BUCKET = 2_000_000
+# monotonically_increasing_id() holds the partition above this many bits and the place in it below.
+PLACE_BITS = 33
 
 
-def dense_keys(df: DataFrame, key: str, order: list, bucket: Column, bucket_order: Column,
-               broadcast_offsets: bool = False) -> DataFrame:
-    """Add `key` = 1..N following `order`, computed per bucket.
+def dense_keys(df: DataFrame, key: str, order: list) -> DataFrame:
+    """Add `key` = 1..N following `order`.
 
-    `bucket` must not decrease along `order`, and `bucket_order` must sort the
-    buckets the same way. Each bucket is numbered in its own task.
+    The sorted rows are written once to the shared checkpoint folder, as both
+    the rows per partition and the result read them.
     """
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select("_bucket", (F.sum("_rows").over(w) - F.col("_rows")).alias("_offset"))
-    if broadcast_offsets:
-        offsets = F.broadcast(offsets)
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = tagged.join(offsets, tagged["_bucket"].eqNullSafe(offsets["_bucket"])).drop(offsets["_bucket"])
-    return numbered.withColumn(key, (F.col("_offset") + F.row_number().over(within)).cast("long")).drop(
-        "_bucket", "_offset")
+    placed = materialize(
+        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()),
+        "numbered").withColumn("_part", F.shiftright("_place", PLACE_BITS))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition, so small enough to number in one task and to broadcast.
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.join(F.broadcast(offsets), "_part").withColumn(
+        key, (F.col("_offset") + place + 1).cast("long")).drop("_part", "_place", "_offset")
 
 
 def dim_location(silver: DataFrame) -> DataFrame:
@@ -42,7 +40,7 @@ def dim_location(silver: DataFrame) -> DataFrame:
     members = silver.where(F.col("country").isNotNull() & F.col("city").isNotNull()).select(
         *LOCATION_COLUMNS).distinct()
     order = [F.col(c).asc_nulls_last() for c in LOCATION_COLUMNS]
-    keyed = dense_keys(members, "location_sk", order, F.col("country"), F.col("_bucket").asc_nulls_last())
+    keyed = dense_keys(members, "location_sk", order)
     return keyed.select("location_sk", *LOCATION_COLUMNS)
 
 
@@ -50,14 +48,14 @@ def dim_property(silver: DataFrame) -> DataFrame:
     """One row per distinct (type, heating, energy, parking) with a type, keyed by type, energy, heating, parking."""
     members = silver.where(F.col("property_type").isNotNull()).select(*PROPERTY_COLUMNS).distinct()
     order = [F.col(c).asc_nulls_last() for c in ["property_type", "energy_rating", "heating_type", "parking"]]
-    keyed = dense_keys(members, "property_sk", order, F.col("property_type"), F.col("_bucket").asc_nulls_last())
+    keyed = dense_keys(members, "property_sk", order)
     return keyed.select("property_sk", *PROPERTY_COLUMNS)
 
 
 def dim_date(silver: DataFrame) -> DataFrame:
     """The listing dates that occur, keyed by date, with calendar parts."""
     dates = silver.where(F.col("listing_date").isNotNull()).select(F.col("listing_date").alias("full_date")).distinct()
-    keyed = dense_keys(dates, "date_sk", [F.col("full_date").asc()], F.year("full_date"), F.col("_bucket").asc())
+    keyed = dense_keys(dates, "date_sk", [F.col("full_date").asc()])
     return keyed.select(
         "date_sk", "full_date",
         F.year("full_date").cast("long").alias("year"),
@@ -67,32 +65,13 @@ def dim_date(silver: DataFrame) -> DataFrame:
     )
 
 
-def id_bucket_bounds(silver: DataFrame, key: str = "listing_id") -> list:
-    """Order-preserving bucket boundaries of the ids, from a quantile sketch.
-
-    The number of buckets grows with the row count and is capped, so the
-    offsets table stays small enough to broadcast.
-    """
-    n = silver.where(F.col(key).isNotNull()).count()
-    buckets = max(1, min(MAX_KEY_BUCKETS, -(-n // ROWS_PER_KEY_BUCKET)))
-    if buckets == 1:
-        return []
-    cuts = [i / buckets for i in range(1, buckets)]
-    row = silver.agg(F.percentile_approx(key, cuts, 10000).alias("b")).first()
-    return sorted(set(row["b"] or []))
-
-
 def fact_listings(silver: DataFrame, locations: DataFrame, properties: DataFrame, dates: DataFrame) -> DataFrame:
     """One row per silver row: dense listing_sk by listing_id, three foreign keys, seven measures.
 
     Unmatched rows keep a NULL key. A NULL neighborhood matches a NULL
     neighborhood; NULL never matches in the property lookup.
     """
-    bounds = id_bucket_bounds(silver)
-    bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("listing_id"))) if bounds \
-        else F.lit(0)
-    keyed = dense_keys(silver, "listing_sk", [F.col("listing_id").asc()], bucket, F.col("_bucket").asc_nulls_last(),
-                       broadcast_offsets=True)
+    keyed = dense_keys(silver, "listing_sk", [F.col("listing_id").asc()])
     loc = locations.select("location_sk", *[F.col(c).alias(f"_l_{c}") for c in LOCATION_COLUMNS])
     prop = properties.select("property_sk", *[F.col(c).alias(f"_p_{c}") for c in PROPERTY_COLUMNS])
     # The date dimension has one row per distinct listing date; its size is not

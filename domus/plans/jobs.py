@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.operators import approx, audits, checks, history, price_model, profiling, reports, stats
+from domus.operators import approx, audits, checks, history, price_model, profiling, reports, star, stats
 from domus.operators.cleaning import clean_listings, clean_numeric_fields, clean_text_fields, missing_to_null
 from domus.operators.latest import latest_per_listing
 from domus.operators.silver import DEFAULT_AS_OF, fill_statistics, latest_listings, silver_frame
@@ -211,15 +211,15 @@ def silver_checks(spark: SparkSession, src: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, src: str) -> DataFrame:
-    return refresh.gold_build_tables(spark, src)["dim_location"]
+    return refresh.dimension_table(spark, src, "dim_location", star.dim_location)
 
 
 def dim_property(spark: SparkSession, src: str) -> DataFrame:
-    return refresh.gold_build_tables(spark, src)["dim_property"]
+    return refresh.dimension_table(spark, src, "dim_property", star.dim_property)
 
 
 def dim_date(spark: SparkSession, src: str) -> DataFrame:
-    return refresh.gold_build_tables(spark, src)["dim_date"]
+    return refresh.dimension_table(spark, src, "dim_date", star.dim_date)
 
 
 def fact_listings(spark: SparkSession, src: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,12 @@ def silver_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_silver(read_raw(spark, source_dir), Warehouse.fresh(spark, "silver"))
 
 
+def dimension_table(spark: SparkSession, source_dir: str, name: str, members: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One dimension over a checked silver, written on its own."""
+    wh = Warehouse.fresh(spark, "dimension")
+    return wh.write(members(build_silver(read_raw(spark, source_dir), wh)), "gold", name)
+
+
 def gold_build_tables(spark: SparkSession, source_dir: str) -> dict:
     wh = Warehouse.fresh(spark, "gold")
     silver = build_silver(read_raw(spark, source_dir), wh)

@@ -1,4 +1,4 @@
-"""Exact grouped quantiles: the counted path and the bucketed path both equal a brute force."""
+"""Exact grouped quantiles equal a brute force, in one partition and spread over several."""
 
 import random
 
@@ -6,6 +6,17 @@ import pytest
 
 from domus.operators.quantiles import exact_quantiles
 
+COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
+@pytest.fixture(params=["true", "false"], ids=["joined partitions", "all partitions"])
+def partitions(spark, request):
+    """Small inputs end up in one partition unless Spark is told to keep them all."""
+    before = spark.conf.get(COALESCE)
+    spark.conf.set(COALESCE, request.param)
+    yield
+    spark.conf.set(COALESCE, before)
+
 
 def _brute(rows, q):
     out = {}
@@ -18,17 +29,15 @@ def _brute(rows, q):
     return out
 
 
-@pytest.mark.parametrize("small_group_values", [0, 100_000])
-def test_exact_quantiles_match_brute_force(spark, small_group_values):
+def test_exact_quantiles_match_brute_force(spark, partitions):
     rng = random.Random(5)
     rows = [(rng.choice("abc"), float(rng.randint(-50, 400)), rng.randint(1, 3)) for _ in range(2000)]
-    # Odd rows: NULL values, a group holding one value many times, a group with only NULLs.
-    rows += [("a", None, 1), ("d", 9.5, 700), ("e", None, 4), ("b", 1e9, 1)]
+    # Odd rows: NULL values, a group holding one value many times, a group with only NULLs, a NULL group.
+    rows += [("a", None, 1), ("d", 9.5, 700), ("e", None, 4), ("b", 1e9, 1), (None, 3.0, 1), (None, 4.0, 1)]
     df = spark.createDataFrame(rows, "g string, v double, w long")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = exact_quantiles(df, "v", probs, ["g"], buckets=8, weight_col="w",
-                          small_group_values=small_group_values).collect()
-    assert {r["g"] for r in got} == {"a", "b", "c", "d"}
+    got = exact_quantiles(df, "v", probs, ["g"], weight_col="w").collect()
+    assert {r["g"] for r in got} == {"a", "b", "c", "d", None}
     for i, q in enumerate(probs):
         want = _brute(rows, q)
         have = {r["g"]: r["value"] for r in got if r["q_index"] == i}
@@ -38,8 +47,8 @@ def test_exact_quantiles_match_brute_force(spark, small_group_values):
         assert all(r["quantile"] == q for r in got if r["q_index"] == i)
 
 
-def test_exact_quantiles_without_groups(spark):
+def test_exact_quantiles_without_groups(spark, partitions):
     df = spark.createDataFrame([(1.0,), (4.0,), (2.0,), (None,)], "v double")
-    for limit in (0, 10):
-        got = exact_quantiles(df, "v", [0.5], small_group_values=limit).collect()
-        assert [(r["q_index"], r["value"]) for r in got] == [(0, 2.0)]
+    got = exact_quantiles(df, "v", [0.5]).collect()
+    assert [(r["q_index"], r["value"]) for r in got] == [(0, 2.0)]
+    assert exact_quantiles(df.where("v > 9"), "v", [0.5]).collect() == []
