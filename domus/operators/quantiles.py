@@ -10,9 +10,10 @@ path here instead
 3. sums the rows per partition, which tells where each wanted rank lies,
 4. ranks exactly only the values of those partitions.
 
-No task sorts more than one partition of the distinct values. Quantiles interpolate linearly between the values at
-positions floor(q*(n-1)) and ceil(q*(n-1)), counting from 0, so the median of
-an even count is the mean of the two middle values.
+No task sorts more than one partition of the distinct values. Quantiles
+interpolate linearly between the values at positions floor(q*(n-1)) and
+ceil(q*(n-1)), counting from 0, so the median of an even count is the mean of
+the two middle values.
 """
 
 from __future__ import annotations
