@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from domus.session import materialize
+
 _BLOCKS = "address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 
 
@@ -45,6 +47,8 @@ def drop_site_lines(pages: DataFrame, site: str, text: str = "text", max_ratio:
         counts.join(totals, "_site").where((F.col("n") > max_ratio * F.col("total")) & (F.col("key") != key(F.lit(""))))
         .groupBy("_site").agg(F.collect_set("key").alias("_frame"))
     )
+    # Read back from a table, the lists meet the pages in a join that adaptive execution can split at a large site.
+    frames = materialize(frames, "site-lines")
     kept = F.filter(lines, lambda line: ~F.array_contains("_frame", key(line)))
     joined = (
         pages.select(*columns, F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"))
