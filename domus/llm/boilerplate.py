@@ -13,9 +13,8 @@ _BLOCKS = "address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|h
 def visible_text(html: str | Column) -> Column:
     """The text that a page shows, a line for each block element; scripts, styles and comments go."""
     html = F.col(html) if isinstance(html, str) else html
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{_BLOCKS})\b[^>]*>", "\n")
-    text = F.regexp_replace(text, r"<[a-zA-Z/!][^>]*>", "")
+    unseen = rf"(?is)<(?:(script|style)\b.*?</\1\s*>|!--.*?-->|(?!/?(?:{_BLOCKS})\b)[a-z/!][^>]*>)"
+    text = F.regexp_replace(F.regexp_replace(html, unseen, ""), r"</?[a-zA-Z][^>]*>", "\n")
     for entity, sign in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(sign))
     return F.trim(F.regexp_replace(text, r"[ \t]*\n\s*", "\n"))

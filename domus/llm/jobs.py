@@ -13,6 +13,7 @@ from domus.llm.near_duplicates import near_duplicates
 from domus.llm.packing import pack, token_count
 from domus.llm.repeats import cut_repeats
 from domus.llm.secrets import find_secrets
+from domus.session import materialize
 from domus.sources.tables import read_table
 
 
@@ -29,7 +30,8 @@ def site_lines(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select(
         "page_id", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit("")).alias("host"),
         visible_text("html").alias("text"))
-    return drop_site_lines(pages, "host")
+    # Lines are counted, then dropped: the text is taken out of the HTML once for both.
+    return drop_site_lines(materialize(pages, "page-text"), "host")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
