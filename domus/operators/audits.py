@@ -15,6 +15,8 @@ from domus.functions.dates import parse_stamp
 from domus.functions.rules import clean_listing_id
 from domus.functions.text import is_blank
 from domus.operators.cleaning import cleaned_columns, cleaned_exprs
+from domus.operators.quantiles import exact_quantiles
+from domus.operators.silver import price_per_m2
 from domus.schema import (ATTRIBUTES, CLEAN_VALUE_COLUMNS, CSV_COLUMNS, LOAD_STAMP, MEDIAN_COLUMNS,
                           MODE_COLUMNS, TEXT_FIELDS)
 
@@ -128,8 +130,29 @@ def null_rates_by_load(raw: DataFrame, as_of_year: int = 2026) -> DataFrame:
                        (F.col("missing") / F.col("row_count")).alias("missing_share"))
 
 
-def distinct_listings_by_country(clean: DataFrame) -> DataFrame:
-    """Exact distinct listing ids per cleaned country (NULL country its own group)."""
-    return (clean.where(F.col("listing_id").isNotNull()).select("country", "listing_id").distinct()
-            .groupBy("country").agg(_rows().alias("listings")))
-
+def place_spelling_variants(latest: DataFrame) -> DataFrame:
+    """Countries and cities written in several ways that differ in case or spacing only, with the most frequent way."""
+    places = latest.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in ["country", "city"]])))
+    counted = (places.where(F.col("spelling").isNotNull()).groupBy("column_name", "spelling").agg(_rows().alias("listings"))
+               .withColumn("_same", F.regexp_replace(F.lower("spelling"), " +", " ")))
+    variants = Window.partitionBy("column_name", "_same")
+    best = F.min(F.struct((-F.col("listings")).alias("n"), "spelling")).over(variants)["spelling"]
+    return (counted.select("column_name", "spelling", best.alias("preferred"), "listings", F.count("spelling").over(variants).alias("_n"))
+            .where("_n > 1").drop("_n"))
+
+
+def price_outliers(latest: DataFrame, reach: float = 1.5, tolerance: float = 0.001) -> DataFrame:
+    """Listings whose price per m2 lies over `reach` quartile distances outside their city's and type's middle half.
+
+    Only given prices and surfaces count, never filled ones. `latest` is read twice.
+    """
+    group = ["country", "city", "property_type"]
+    priced = latest.dropna(subset=[*group, "price", "surface_m2"]).select("listing_id", *group, price_per_m2().alias("price_per_m2"))
+    quartiles = exact_quantiles(priced, "price_per_m2", [0.25, 0.75], group).groupBy(*group).agg(
+        F.max(F.when(F.col("quantile") == 0.25, F.col("value"))).alias("p25"),
+        F.max(F.when(F.col("quantile") == 0.75, F.col("value"))).alias("p75"))
+    margin = reach * (F.col("p75") - F.col("p25")) + tolerance
+    return priced.join(quartiles, group).where(
+        (F.col("price_per_m2") < F.col("p25") - margin) | (F.col("price_per_m2") > F.col("p75") + margin)).select(
+        "listing_id", *group, "price_per_m2", "p25", "p75")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from domus.functions.dates import parse_stamp
+from domus.functions.rules import clean_listing_id
 from domus.operators.cleaning import clean_listings
 from domus.operators.latest import rank_key, recency_order, tie_order
 from domus.operators.quantiles import interval_counts, interval_quantile
@@ -141,3 +142,28 @@ def refresh_backfill(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
     return (index.join(listings, "k", "left").join(medians, "k", "left")
             .select(parse_stamp(F.col("stamp")).alias("loaded_at"),
                     F.coalesce("listings", F.lit(0)).cast("long").alias("listings"), "median_price"))
+
+
+def days_on_market(clean: DataFrame, removals: DataFrame) -> DataFrame:
+    """Days from each listing's first load to its removal or, without a notice, to the load after its last.
+
+    Only notices after the last load count: after an earlier one the listing
+    was offered again. A listing that the newest load still carries, and that
+    has no notice, has no days yet.
+    """
+    loaded = clean.where(F.col(STAMP).isNotNull())
+    # One row for each load, put in order in one task.
+    loads = loaded.select(F.col(STAMP).alias("last_load")).distinct().withColumn(
+        "next_load", F.lead("last_load").over(Window.orderBy("last_load")))
+    listings = loaded.where(F.col("listing_id").isNotNull()).groupBy("listing_id").agg(
+        F.min(STAMP).alias("first_load"), F.max(STAMP).alias("last_load"))
+    notices = removals.select(
+        clean_listing_id(F.col("listing_id")).alias("listing_id"), F.col("removed_at").cast("timestamp_ntz").alias("removed_at"),
+        F.coalesce(F.lower(F.trim("reason")) == "sold", F.lit(False)).alias("sold"))
+    # The least of (time, not sold) is the earliest notice, as a sale if any notice of that time is one.
+    removed = (notices.join(listings.select("listing_id", "last_load"), "listing_id").where("removed_at > last_load")
+               .groupBy("listing_id").agg(F.min(F.struct("removed_at", (~F.col("sold")).alias("unsold"))).alias("notice")))
+    return listings.join(loads, "last_load").join(removed, "listing_id", "left").select(
+        "listing_id", "first_load", "last_load", "next_load", F.col("notice.removed_at").alias("removed_at"),
+        (~F.col("notice.unsold")).alias("sold"),
+        F.datediff(F.coalesce("notice.removed_at", "next_load"), "first_load").cast("long").alias("days_on_market"))

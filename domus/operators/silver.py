@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domus.operators.cleaning import clean_listings
@@ -30,6 +30,11 @@ def fill_statistics(latest: DataFrame, medians=MEDIAN_COLUMNS, modes=MODE_COLUMN
     return {**med, **mod}
 
 
+def price_per_m2() -> Column:
+    """The price per square metre to the cent; NULL without a surface."""
+    return F.round(F.try_divide(F.col("price"), F.when(F.col("surface_m2") != 0, F.col("surface_m2"))), 2)
+
+
 def impute(latest: DataFrame, fills: dict, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Fill NULLs from `fills` and derive the measures; a column without a fill stays NULL.
 
@@ -53,8 +58,7 @@ def impute(latest: DataFrame, fills: dict, as_of: dt.datetime = DEFAULT_AS_OF) -
     staged = latest.select(*[v.alias(k) for k, v in cols.items()], "bronze_loaded_at", *extra)
     return staged.select(
         *[c for c in SILVER_COLUMNS if c not in ("price_per_m2", "property_age", "bronze_loaded_at")],
-        F.round(F.try_divide(F.col("price"), F.when(F.col("surface_m2") != 0, F.col("surface_m2"))), 2)
-        .alias("price_per_m2"),
+        price_per_m2().alias("price_per_m2"),
         (F.lit(float(as_of.year)) - F.col("year_built")).alias("property_age"),
         F.coalesce(F.col("bronze_loaded_at"), F.lit(as_of).cast("timestamp_ntz")).alias("bronze_loaded_at"),
         *extra,

@@ -21,7 +21,7 @@ from domus.plans.loading import LoadLog, RawTable, bronze_load as load_feed, bro
 from domus.plans.warehouse import Warehouse
 from domus.session import materialize
 from domus.sources import feed as feed_source
-from domus.sources.tables import (FEED_TABLE, LOAD_LOG_TABLE, RAW_TABLE, SELECTIONS_TABLE, read_raw, read_table,
+from domus.sources.tables import (FEED_TABLE, LOAD_LOG_TABLE, RAW_TABLE, REMOVALS_TABLE, SELECTIONS_TABLE, read_raw, read_table,
                                   table_path)
 
 FEED_STAMP = "2026-07-09 12:00:00"
@@ -135,6 +135,14 @@ def cross_id_duplicates(spark: SparkSession, src: str) -> DataFrame:
     return audits.cross_id_duplicates(_latest(spark, src, checkpoint=False))
 
 
+def place_spelling_variants(spark: SparkSession, src: str) -> DataFrame:
+    return audits.place_spelling_variants(_latest(spark, src, checkpoint=False))
+
+
+def price_outliers(spark: SparkSession, src: str) -> DataFrame:
+    return audits.price_outliers(_latest(spark, src))
+
+
 def null_rates_by_load(spark: SparkSession, src: str) -> DataFrame:
     return audits.null_rates_by_load(_raw(spark, src))
 
@@ -159,6 +167,10 @@ def new_listings_per_load(spark: SparkSession, src: str) -> DataFrame:
     return history.new_listings_per_load(clean_listings(_raw(spark, src)))
 
 
+def listing_days_on_market(spark: SparkSession, src: str) -> DataFrame:
+    return history.days_on_market(clean_listings(_raw(spark, src)), read_table(spark, src, REMOVALS_TABLE))
+
+
 def silver_changes(spark: SparkSession, src: str) -> DataFrame:
     return history.silver_changes(_raw(spark, src), JULY)
 
@@ -325,6 +337,14 @@ def price_trend_by_country(spark, src):
     return reports.price_trend_by_country(_star(spark, src))
 
 
+def price_trend_by_city(spark, src):
+    return reports.price_trend_by_city(_star(spark, src))
+
+
+def price_band_mix(spark, src):
+    return reports.price_band_mix(_star(spark, src))
+
+
 def surface_distribution_by_type(spark, src):
     return reports.surface_distribution_by_type(_star(spark, src))
 
@@ -346,8 +366,13 @@ def city_summary(spark, src):
 
 
 def report_filters(spark, src):
-    from domus.plans.refresh import star_with_condition
-    return reports.report_filters(star_with_condition(_raw(spark, src)), read_table(spark, src, SELECTIONS_TABLE))
+    return reports.report_filters(refresh.star_with_condition(_raw(spark, src)), read_table(spark, src, SELECTIONS_TABLE))
+
+
+def report_pages(spark, src):
+    """The pages of all saved selections; the star is stored first, as every figure reads it."""
+    star = materialize(refresh.star_with_condition(_raw(spark, src)), "star")
+    return reports.report_pages(star, read_table(spark, src, SELECTIONS_TABLE))
 
 
 # Approximate statistics
@@ -364,8 +389,6 @@ def approx_price_deciles_by_type(spark, src):
     return approx.approx_price_deciles_by_type(silver_frame(_raw(spark, src)))
 
 
-
-
 # Model-based price imputation
 
 def price_imputation_model(spark, src):

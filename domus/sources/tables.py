@@ -12,6 +12,7 @@ RAW_TABLE = "listing_bronze"
 FEED_TABLE = "feed_lines"
 LOAD_LOG_TABLE = "load_log"
 SELECTIONS_TABLE = "report_selections"
+REMOVALS_TABLE = "listing_removals"
 
 
 def table_path(root: str, name: str) -> str:

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["listing_bronze", "feed_lines", "load_log", "report_selections"]
+TABLES = ["listing_bronze", "feed_lines", "load_log", "report_selections", "listing_removals"]
 
 
 def duck_result(sql: str, source_dir: str):
