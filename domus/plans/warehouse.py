@@ -93,8 +93,9 @@ class Warehouse:
         write_text_atomically(self.spark, self.path("gold", GOLD_POINTER), version)
         return {name: self.read("gold", f"{version}/{name}") for name in frames}
 
-    def read_gold(self, name: str) -> DataFrame:
+    def read_gold(self, names: list[str]) -> dict:
+        """The published gold tables, all of one version."""
         version = read_text(self.spark, self.path("gold", GOLD_POINTER))
         if version is None:
             raise FileNotFoundError(f"no published gold tables under {self.root}")
-        return self.read("gold", f"{version}/{name}")
+        return {name: self.read("gold", f"{version}/{name}") for name in names}
