@@ -11,13 +11,14 @@ _BLOCKS = "address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|h
 
 
 def visible_text(html: str | Column) -> Column:
-    """The text that a page shows, a line for each block element; scripts, styles and comments go."""
+    """The text that a page shows, a line for each block element; scripts, styles, comments and blank lines go."""
     html = F.col(html) if isinstance(html, str) else html
     unseen = rf"(?is)<(?:(script|style)\b.*?</\1\s*>|!--.*?-->|(?!/?(?:{_BLOCKS})\b)[a-z/!][^>]*>)"
     text = F.regexp_replace(F.regexp_replace(html, unseen, ""), r"</?[a-zA-Z][^>]*>", "\n")
     for entity, sign in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(sign))
-    return F.trim(F.regexp_replace(text, r"[ \t]*\n\s*", "\n"))
+    lines = F.transform(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(" \t\r\f")))
+    return F.array_join(F.filter(lines, lambda line: line != ""), "\n")
 
 
 def drop_site_lines(pages: DataFrame, site: str, text: str = "text", max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
