@@ -127,6 +127,14 @@ def test_leaks_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.reparameterised) for r in found} == {(1, 7, False), (2, 7, True)}
 
 
+def test_leaks_in_any_letter_case(spark):
+    asked = "A train with Anna Berg goes 120 km in 3 Hours from Paris to Rome, so when does Anna reach the Straße to Ostia Lido?"
+    rows = [(1, f"WELL. {asked.upper()} YES, SO IT IS."), (2, asked.lower()), (3, asked.title()), (4, asked.upper().replace("120", "240")),
+            (5, prose(4, 40).upper())]
+    found = find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(7, asked)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.reparameterised) for r in found} == {(1, False), (2, False), (3, False), (4, True)}
+
+
 def test_site_lines(spark):
     rows = [(i, "a", f"Menu\n{prose(i, 9)}\n{prose(i + 100, 9)}") for i in range(20)] + [(99, None, None), (98, "b", "Menu")]
     found = {r.id: r for r in drop_site_lines(spark.createDataFrame(rows, "id long, site string, text string"), "site").collect()}
