@@ -135,6 +135,15 @@ def test_leaks_in_any_letter_case(spark):
     assert {(r.doc_id, r.reparameterised) for r in found} == {(1, False), (2, False), (3, False), (4, True)}
 
 
+def test_short_questions_at_every_position(spark):
+    asked = {1: "Why?", 2: "Who wrote Faust?", 3: "What is 12 + 7?", 5: "How tall is the tower?", 8: "Which of these rivers is the longest one?", 9: "30 40"}
+    rows = [(100 * item + shift, f"{prose(shift, shift)} {question.upper() if shift % 2 else question} {prose(shift + 50, 9)}")
+            for item, question in asked.items() for shift in range(1, 8)]
+    rows += [(1, "It took 31 41 and how tall is"), (2, "who wrote it"), (3, "what is 3 + 9")]
+    found = find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(list(asked.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.reparameterised) for r in found} == {(d, d // 100, False) for d, _ in rows if d > 3} | {(3, 3, True)}
+
+
 def test_site_lines(spark):
     rows = [(i, "a", f"Menu\n{prose(i, 9)}\n{prose(i + 100, 9)}") for i in range(20)] + [(99, None, None), (98, "b", "Menu")]
     found = {r.id: r for r in drop_site_lines(spark.createDataFrame(rows, "id long, site string, text string"), "site").collect()}
