@@ -22,8 +22,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without text or letters."""
+    """Drop documents in which no language can be told: those without text or letters.
+
+    Where no document has a label there is no language to learn, and all with letters stay.
+    """
     model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(*COLUMNS)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from domus.llm import chat, language, licenses, packing, repeats, secrets
 from domus.llm.boilerplate import drop_site_lines
 from domus.llm.contamination import find_leaks
@@ -86,6 +87,12 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(asked, none).collect()} == {"und"}
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(1, "Some words"), (2, "12 !"), (3, None), (4, ""), (5, "слово")]
+    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "cast(null as string) lang", "'a' source", "cast(length(text) as long) n_chars")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 5}
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = prose(7, 400).split()
     pairs = [(" ".join(words), " ".join(words[:k] + prose(8, 400 - k).split())) for k in (400, 300, 100)] + [(None, ""), ("one", "two")]
