@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from domus.llm.near_duplicates import near_duplicates
 from domus.session import materialize
 
 _BLOCKS = "address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
@@ -24,10 +25,9 @@ def visible_text(html: str | Column) -> Column:
 def drop_site_lines(pages: DataFrame, site: str, text: str = "text", max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
     """Drop the lines of `text` that stand on more than `max_ratio` of a site's pages and on `min_pages` at least.
 
-    Lines are compared without outer blanks; blank lines stay. Pages of a site
-    with the same text count once, or else a page copied often would lose all
-    its lines. For the same reason a page that would lose more than half of its
-    characters is a near copy, not a page with a frame, and stays as it is.
+    Lines are compared without outer blanks; blank lines stay. Near copies, pages
+    of a site that share most of their words in order, count as one page, or else
+    a page copied often would lose all its lines.
     A site has a bounded number of such lines, no more than its pages' mean
     number of lines divided by `max_ratio`, so they travel as one list per site.
     Pages whose site is null form one site. A null text stays null. Adds
@@ -38,11 +38,13 @@ def drop_site_lines(pages: DataFrame, site: str, text: str = "text", max_ratio:
 
     columns = [c for c in pages.columns if c != "lines_dropped"]
     lines = F.split(text, "\n", -1)
-    keyed = pages.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"), F.xxhash64(text).alias("copy"),
-                         F.array_distinct(F.transform(lines, key)).alias("keys")).where(F.col(text).isNotNull())
-    totals = keyed.groupBy("_site").agg(F.countDistinct("copy").alias("total"))
-    counts = keyed.select("_site", "copy", F.explode("keys").alias("key")).groupBy("_site", "key").agg(
-        F.countDistinct("copy").alias("n")).where(F.col("n") >= min_pages)
+    sited = pages.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"), F.col(text).alias("_text")).where(F.col("_text").isNotNull())
+    distinct = materialize(sited.withColumn("copy", F.xxhash64("_site", "_text")).dropDuplicates(["copy"]), "site-texts")
+    groups = near_duplicates(distinct, "copy", "_text").select("copy", F.col("component_id").alias("group"))
+    keyed = distinct.select("_site", "copy", F.array_distinct(F.transform(F.split("_text", "\n", -1), key)).alias("keys")).join(groups, "copy")
+    totals = keyed.groupBy("_site").agg(F.countDistinct("group").alias("total"))
+    counts = keyed.select("_site", "group", F.explode("keys").alias("key")).groupBy("_site", "key").agg(
+        F.countDistinct("group").alias("n")).where(F.col("n") >= min_pages)
     frames = (
         counts.join(totals, "_site").where((F.col("n") > max_ratio * F.col("total")) & (F.col("key") != key(F.lit(""))))
         .groupBy("_site").agg(F.collect_set("key").alias("_frame"))
@@ -54,9 +56,7 @@ def drop_site_lines(pages: DataFrame, site: str, text: str = "text", max_ratio:
         pages.select(*columns, F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"))
         .join(frames, "_site", "left")
         .withColumn("_kept", F.when(F.col("_frame").isNotNull(), kept))
-        .withColumn("_text", F.array_join("_kept", "\n"))
-        .withColumn("_cut", F.coalesce(2 * F.length("_text") >= F.length(text), F.lit(False)))
     )
     return joined.select(
-        *[F.when(F.col("_cut"), F.col("_text")).otherwise(F.col(text)).alias(c) if c == text else F.col(c) for c in columns],
-        F.when(F.col("_cut"), F.size(lines) - F.size("_kept")).otherwise(0).alias("lines_dropped"))
+        *[F.coalesce(F.array_join("_kept", "\n"), F.col(text)).alias(c) if c == text else F.col(c) for c in columns],
+        F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).alias("lines_dropped"))

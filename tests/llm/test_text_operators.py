@@ -158,6 +158,15 @@ def test_site_lines(spark):
     assert found[99].text is None and found[98].text == "Menu"
 
 
+def test_site_lines_of_short_pages_and_near_copies(spark):
+    menu, copied = prose(1, 12), prose(2, 90).split()
+    rows = [(i, f"{menu}\n{prose(i + 10, 40 if i < 20 else 4)}") for i in range(25)]
+    rows += [(i, "\n".join([" ".join(copied[:40]), f"edit{i} " + " ".join(copied[40:50]), " ".join(copied[50:])])) for i in range(30, 50)]
+    pages = spark.createDataFrame(rows, DOCS).withColumn("site", F.lit("a"))
+    found = {r.doc_id: r.text for r in drop_site_lines(pages, "site").collect()}
+    assert found == {i: text.removeprefix(menu + "\n") for i, text in rows}
+
+
 def test_packing_keeps_every_token(spark):
     sizes = [(i, size) for i, size in enumerate([0, 1, 511, 512, 513, 8192, 20_000, None, *range(100, 900, 7)])]
     rows = packing.pack(spark.createDataFrame(sizes, "doc_id long, tokens long"), "doc_id", "tokens").collect()
