@@ -2,16 +2,17 @@
 
 A passage and a template are reduced to their lower-case words and compared by
 the Dice coefficient of their word bigrams, twice the shared ones over the sum
-of both. As no more bigrams can be shared than the smaller side has, the sizes
-alone rule out most templates before any bigram is compared.
+of both. Passages may begin and end anywhere, also within a line.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,57 +51,126 @@ _WORD = re.compile(r"[^\W_]+")
 Match = tuple[str, float, int, int]
 
 
+class Passage(NamedTuple):
+    """First and last word of a passage, the template it is like, and how many bigrams both share."""
+
+    first: int
+    last: int
+    template: int
+    likeness: float
+    shared: int
+
+
 def bigrams(words: Sequence[str]) -> Counter:
     """Counts of neighbouring words; a single word stands for itself."""
     return Counter(zip(words, words[1:])) if len(words) > 1 else Counter(words)
 
 
 class Templates:
-    """The templates in order of size, for finding the one most like a passage."""
+    """The templates with what it takes to find them anywhere in a text.
+
+    A passage that is like enough to a template lacks a bounded share of its
+    bigrams. So of the longest ones, which ordinary texts seldom have, a certain
+    number must be there; only around those is the text compared.
+    """
 
     def __init__(self, texts: Mapping[str, Sequence[str]], least: float):
         self.least = least
-        rows = sorted(((bigrams(_WORD.findall(text.lower())), name) for name, wordings in texts.items() for text in wordings), key=lambda row: row[0].total())
-        self.counts, self.names = [c for c, _ in rows], [name for _, name in rows]
-        self.sizes = [c.total() for c in self.counts]
-        self.known = set().union(*self.counts)
-        self.words = {word for pair in self.known for word in (pair if isinstance(pair, tuple) else (pair,))}
-
-    def best(self, passage: Counter) -> tuple[float, str] | None:
-        """The highest coefficient of `least` or more, and its licence; among equal ones the first by name."""
-        size = passage.total()
-        # 2 * smaller / (smaller + larger) >= least bounds the sizes that can match.
-        first = bisect_left(self.sizes, size * self.least / (2 - self.least) - 1e-9)
-        last = bisect_right(self.sizes, size * (2 - self.least) / self.least + 1e-9)
-        found = [(-2 * (passage & self.counts[i]).total() / (size + self.sizes[i]), self.names[i]) for i in range(first, last)]
-        value, name = min(found, default=(0, ""))
-        return (-value, name) if -value >= self.least else None
+        rows = [(name, counts) for name in sorted(texts) for text in texts[name] if (counts := bigrams(_WORD.findall(text.lower())))]
+        self.names, self.counts = [name for name, _ in rows], [counts for _, counts in rows]
+        self.sizes = [counts.total() for counts in self.counts]
+        self.needed: list[int] = []
+        self.anchors: dict[tuple[str, str] | str, list[int]] = {}
+        for index, (counts, size) in enumerate(zip(self.counts, self.sizes)):
+            lacking, held = int(size - size * least / (2 - least) + 1e-9), 0
+            for pair in sorted(counts, key=lambda pair: (-len("".join(pair)), pair)):
+                if held > lacking + size // 6:
+                    break
+                held += counts[pair]
+                self.anchors.setdefault(pair, []).append(index)
+            self.needed.append(max(1, held - lacking))
+        self.single_words = any(isinstance(pair, str) for pair in self.anchors)
 
     def scan(self, text: str | None) -> list[Match]:
-        """Licence, coefficient, first and last line of every passage that is a notice.
-
-        Passages are single lines and runs of neighbouring lines of whose
-        bigrams half or more occur in templates; a run counts where none of its lines matches by itself.
-        """
-        matches: list[Match] = []
-        run: list[tuple[int, list[str]]] = []
-        for number, line in enumerate([*(text or "").split("\n"), ""]):
-            words = _WORD.findall(line.lower())
-            if self._familiar(words):
-                run.append((number, words))
+        """Licence, likeness, first and last line of every notice, wherever in its lines it stands."""
+        words = _WORD.findall((text or "").lower())
+        pairs = list(zip(words, words[1:]))
+        hits: dict[int, list[int]] = {}
+        for at in [at for at, pair in enumerate(pairs) if pair in self.anchors]:
+            for index in self.anchors[pairs[at]]:
+                hits.setdefault(index, []).append(at)
+        found = [passage for index, places in hits.items() for passage in self._passages(pairs, index, places)]
+        if self.single_words:
+            found += [Passage(at, at, index, 1.0, 1) for at, word in enumerate(words) for index in self.anchors.get(word, ())]
+        if not found:
+            return []
+        ends = list(accumulate(len(_WORD.findall(line)) for line in text.lower().split("\n")))
+        return [(self.names[one.template], one.likeness, bisect_right(ends, one.first), bisect_right(ends, one.last)) for one in self._apart(found)]
+
+    def _passages(self, pairs: Sequence[tuple[str, str]], index: int, places: list[int]) -> Iterator[Passage]:
+        """Passages like one template, around the places of its anchors: the best windows of its size, then fitted at both ends."""
+        counts, size = self.counts[index], self.sizes[index]
+        longest = int(size * (2 - self.least) / self.least + 1e-9)
+        # A longer or shorter passage that is like enough shares so much with a window of the template's size.
+        enough = max(1, size * (3 * self.least - 2) / self.least - 1e-9)
+        groups: list[list[int]] = []
+        for at in places:
+            if groups and at - groups[-1][-1] <= longest:
+                groups[-1].append(at)
+            else:
+                groups.append([at])
+        for group in groups:
+            if len(group) < self.needed[index]:
                 continue
-            if run:
-                whole = self.best(bigrams([word for _, words in run for word in words]))
-                single = [(one[1], one[0], n, n) for n, words in run if (one := self.best(bigrams(words)))]
-                matches += [(whole[1], whole[0], run[0][0], run[-1][0])] if whole and not single else single
-                run = []
-        return matches
-
-    def _familiar(self, words: list[str]) -> bool:
-        # A quick look at the words spares most lines the bigrams.
-        if not words or 2 * sum(map(self.words.__contains__, words)) < len(words):
-            return False
-        return len(words) == 1 or 2 * sum(map(self.known.__contains__, zip(words, words[1:]))) >= len(words) - 1
+            begin, end = max(0, group[0] - longest), min(len(pairs), group[-1] + longest + 1)
+            have, shared, most, best = Counter(), 0, 0, begin
+            for at in range(begin, end + size):
+                if at < end and (pair := pairs[at]) in counts:
+                    have[pair] += 1
+                    shared += have[pair] <= counts[pair]
+                if at - size >= begin and (pair := pairs[at - size] if at - size < end else None) in counts:
+                    shared -= have[pair] <= counts[pair]
+                    have[pair] -= 1
+                if most and at - best >= size:
+                    if most >= enough:
+                        _, length = self._fit(reversed(pairs[max(0, best + 1 - longest) : best + 1]), index)
+                        first = best + 1 - length
+                        likeness, length = self._fit(pairs[first : first + longest], index)
+                        if likeness >= self.least:
+                            yield Passage(first, first + length, index, likeness, round(likeness * (length + size) / 2))
+                    most = 0
+                if shared > most and at < end:
+                    most, best = shared, at
+
+    def _fit(self, pairs: Iterable[tuple[str, str]], index: int) -> tuple[float, int]:
+        """The highest coefficient that a beginning of `pairs` has with a template, and the length of that beginning."""
+        counts, size = self.counts[index], self.sizes[index]
+        have, shared, best = Counter(), 0, (0.0, 0)
+        for length, pair in enumerate(pairs, 1):
+            if pair in counts:
+                have[pair] += 1
+                shared += have[pair] <= counts[pair]
+                best = max(best, (2 * shared / (length + size), length))
+        return best
+
+    def _apart(self, found: list[Passage]) -> Iterator[Passage]:
+        """Of passages that overlap, the one that shares most with its template; among near-equal ones the most alike."""
+        clusters: list[list[Passage]] = []
+        reach = -1
+        for one in sorted(found):
+            if one.first > reach:
+                clusters.append([])
+            clusters[-1].append(one)
+            reach = max(reach, one.last)
+        for cluster in clusters:
+            kept = []
+            while cluster:
+                most = max(cluster, key=lambda one: one.shared)
+                rivals = [one for one in cluster if one.shared >= self.least * most.shared and one.first <= most.last and most.first <= one.last]
+                chosen = min(rivals, key=lambda one: (-one.likeness, -one.shared, self.names[one.template]))
+                kept.append(chosen)
+                cluster = [one for one in cluster if one.first > chosen.last or one.last < chosen.first]
+            yield from sorted(kept)
 
 
 def find_licenses(texts: DataFrame, key: str = "doc_id", column: str = "text", templates: Mapping[str, Sequence[str]] = TEMPLATES,

@@ -126,6 +126,15 @@ def test_licenses(spark):
     assert sorted((r.doc_id, r.license, r.first_line) for r in found) == [(1, "MIT", 1), (4, "MIT", 0)]
 
 
+def test_licenses_within_lines():
+    known = licenses.Templates(licenses.TEMPLATES, 0.8)
+    long = licenses.TEMPLATES["Apache-2.0"][1]
+    assert known.scan("Copyright 2024 Acme Corp. All rights reserved.") == [("All-Rights-Reserved", 1.0, 0, 0)]
+    text = f"{prose(1, 30)}\n{prose(2, 30)} {long[:90]}\n{long[90:]} {prose(3, 50)} Released under the MIT License. All rights reserved. {prose(4, 9)}"
+    assert [(name, first, last) for name, _, first, last in known.scan(text)] == [("Apache-2.0", 1, 2), ("MIT", 2, 2), ("All-Rights-Reserved", 2, 2)]
+    assert len(known.scan("All rights reserved. " * 50)) == 50 and known.scan("all rights are reserved for the license") == []
+
+
 def test_leaks_with_other_values(spark):
     asked = "A train travels 120 km in 3 hours from Paris to Rome, how long does it take for 40 km then?"
     other = asked.replace("120", "240").replace("Paris", "Bonn").replace("40 km", "80 km")
