@@ -7,6 +7,7 @@ of both. Passages may begin and end anywhere, also within a line.
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from bisect import bisect_right
 from collections import Counter
@@ -18,32 +19,96 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Wordings of common notices by licence, as their publishers give them.
+#: Licences of the GNU project: name and version in notices, and the word for the work.
+_GNU = {
+    "GPL-2.0": ("GNU General Public License", "2", "program"),
+    "GPL-3.0": ("GNU General Public License", "3", "program"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "library"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "program"),
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_APACHE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0")
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+    ' (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,'
+    " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is"
+    " furnished to do so, subject to the following conditions:")
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+_BSD_CLAUSES = (
+    " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"
+    " in the documentation and/or other materials provided with the distribution.")
+_BSD_NAMES = (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived"
+    " from this software without specific prior written permission.")
+_BSD_DISCLAIMER = (
+    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT'
+    " NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE"
+    " COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES"
+    " (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)"
+    " HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)"
+    " ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
+
+def _full_text(name: str) -> str:
+    return pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode()
+
+
+def _gnu_text(license: str) -> str:
+    """The full text; the AGPL's terms are those of the GPL but for the name and one section."""
+    return re.sub(r"(?i)\bGNU General\b", "GNU Affero General", _full_text("GPL-3.0")) if license == "AGPL-3.0" else _full_text(license)
+
+
+def _gnu_notices(name: str, version: str, work: str) -> tuple[str, ...]:
+    """Every licence in the same wordings, so that only its name and version decide which one a notice is most like."""
+    grant = (f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the"
+             f" Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+    warranty = (f" This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty"
+                f" of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."
+                f" You should have received a copy of the {name} along with this {work}.")
+    return f"This work is licensed under the {name}, version {version}.", grant, grant + warranty
+
+
+#: Wordings of common licences and their notices, as their publishers give them.
 TEMPLATES: Mapping[str, Sequence[str]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
-        " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        _APACHE,
+        _APACHE + ' Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"'
+        " BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing"
+        " permissions and limitations under the License.",
+        _full_text("Apache-2.0"),
     ),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
-        ' (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,'
-        " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is"
-        " furnished to do so, subject to the following conditions:",
+        _MIT,
+        _MIT + " The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+        ' THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF'
+        " MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE"
+        " FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION"
+        " WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
-        " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    **{license: (*_gnu_notices(*notice), _gnu_text(license)) for license, notice in _GNU.items()},
+    # The first sentence alone does not tell how many clauses follow.
+    "BSD": (_BSD,),
+    "BSD-2-Clause": (_BSD + _BSD_CLAUSES, _BSD + _BSD_CLAUSES + _BSD_DISCLAIMER),
+    "BSD-3-Clause": (_BSD + _BSD_CLAUSES + _BSD_NAMES, _BSD + _BSD_CLAUSES + _BSD_NAMES + _BSD_DISCLAIMER),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this"
+        " file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        _full_text("MPL-2.0"),
     ),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "CC0-1.0": (_full_text("CC0-1.0"),),
+    **{f"CC-{short}-{version}": (f"Licensed under CC {short} {version}.", f"This work is licensed under a Creative Commons {long} {version} {scope} License.")
+       for short, long in _CREATIVE_COMMONS.items() for version, scope in (("3.0", "Unported"), ("4.0", "International"))},
     "All-Rights-Reserved": ("All rights reserved.",),
 }
 

@@ -135,6 +135,20 @@ def test_licenses_within_lines():
     assert len(known.scan("All rights reserved. " * 50)) == 50 and known.scan("all rights are reserved for the license") == []
 
 
+def test_licenses_of_one_family():
+    known = licenses.Templates(licenses.TEMPLATES, 0.8)
+    header = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} Public License as published by"
+              " the Free Software Foundation; either version {2} of the License, or (at your option) any later version.")
+    notices = {"GPL-2.0": ("program", "General", "2"), "GPL-3.0": ("program", "General", "3"), "LGPL-2.1": ("library", "Lesser General", "2.1"),
+               "LGPL-3.0": ("program", "Lesser General", "3"), "AGPL-3.0": ("program", "Affero General", "3")}
+    assert {name: [m[0] for m in known.scan(header.format(*words))] for name, words in notices.items()} == {name: [name] for name in notices}
+    for name, wordings in licenses.TEMPLATES.items():
+        for text in wordings:
+            assert [m[0] for m in known.scan(f"{prose(1, 20)}\n{text}\n{prose(2, 20)}")] == [name]
+    two = licenses.TEMPLATES["BSD-2-Clause"][1].replace("COPYRIGHT HOLDERS", "AUTHOR").replace("COPYRIGHT HOLDER", "AUTHOR")
+    assert [m[0] for m in known.scan(two)] == ["BSD-2-Clause"]
+
+
 def test_leaks_with_other_values(spark):
     asked = "A train travels 120 km in 3 hours from Paris to Rome, how long does it take for 40 km then?"
     other = asked.replace("120", "240").replace("Paris", "Bonn").replace("40 km", "80 km")
