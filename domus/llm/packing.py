@@ -54,13 +54,56 @@ def _fill(sizes: list[int], opened: int, lengths: Sequence[int]) -> tuple[list[i
     return bins, offsets, final, sum(map(sequence_cost, final))
 
 
+def _choose(sizes: list[int], lengths: Sequence[int]) -> tuple[list[int], list[int], list[int], float]:
+    """One sequence after another, each of the length that costs least per token with the pieces still to be placed.
+
+    A sequence takes the longest piece left, then the longest that fits as long
+    as one does. `left` has bit s set while a piece of s tokens waits. Returns the same as `_fill`.
+    """
+    waiting: dict[int, list[int]] = {}
+    for piece in reversed(range(len(sizes))):
+        waiting.setdefault(sizes[piece], []).append(piece)
+    left = sum(1 << size for size in waiting)
+    bins, offsets, final = [0] * len(sizes), [0] * len(sizes), []
+    while left:
+        longest, best = left.bit_length() - 1, None
+        for length in lengths[bisect_left(lengths, longest):]:
+            taken, room, open_sizes, last, times = [], length, left, 0, 0
+            while room and (fits := open_sizes & ((2 << room) - 1)):
+                size = fits.bit_length() - 1
+                times = times + 1 if size == last else 1
+                last = size
+                taken.append(size)
+                room -= size
+                if times == len(waiting[size]):
+                    open_sizes ^= 1 << size
+            used = length - room
+            fitted = lengths[bisect_left(lengths, used)]
+            if best is None or sequence_cost(fitted) / used < best[0]:
+                best = (sequence_cost(fitted) / used, fitted, taken)
+            if not open_sizes:
+                break
+        _, fitted, taken = best
+        start = 0
+        for size in taken:
+            piece = waiting[size].pop()
+            bins[piece], offsets[piece] = len(final), start
+            start += size
+            if not waiting[size]:
+                left ^= 1 << size
+        final.append(fitted)
+    return bins, offsets, final, sum(map(sequence_cost, final))
+
+
 def pack_sizes(sizes: list[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[int], list[int], list[int]]:
     """Bin, offset and final bin length of each piece, for sizes in falling order.
 
-    Every permitted length is tried as the one to open, each bin is then cut
-    down to the least length that holds its contents, and the cheapest outcome stays.
+    The length is chosen anew for each sequence; opening one permitted length
+    throughout is tried too, with each bin then cut down to the least length
+    that holds its contents. The cheapest outcome stays.
     """
-    bins, offsets, final, _ = min((_fill(sizes, opened, lengths) for opened in lengths), key=lambda packed: packed[3])
+    outcomes = [_choose(sizes, lengths), *(_fill(sizes, opened, lengths) for opened in lengths)]
+    bins, offsets, final, _ = min(outcomes, key=lambda packed: packed[3])
     return bins, offsets, [final[b] for b in bins]
 
 

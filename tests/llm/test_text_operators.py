@@ -204,6 +204,16 @@ def test_packing_keeps_every_token(spark):
             assert [start for start, _ in sorted(parts)] == [0, *ends[:-1]] and length / 2 < max(ends[-1], 257) <= length
 
 
+def test_packing_mixes_sequence_lengths():
+    sizes = [3000] * 5 + [1400] * 10 + [700] * 9 + [600] * 10
+    bins, offsets, final = packing.pack_sizes(sizes)
+    places = sorted(zip(bins, offsets, sizes, final))
+    assert all(offset + size <= length for _, offset, size, length in places)
+    assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(places, places[1:]))
+    # Opening one length throughout costs 48,192 at best.
+    assert sum(map(packing.sequence_cost, dict(zip(bins, final)).values())) < 47_500
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert near_duplicates(empty).isEmpty() and repeats.cut_repeats(empty).isEmpty() and licenses.find_licenses(empty).isEmpty()
