@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.llm import language
+from domus.llm import infilling, language
 from domus.llm.boilerplate import drop_site_lines, visible_text
 from domus.llm.contamination import find_leaks
 from domus.llm.licenses import find_licenses
 from domus.llm.near_duplicates import near_duplicates
 from domus.llm.packing import pack, token_count
+from domus.llm.quality import judge, learn_references
 from domus.llm.repeats import cut_repeats
 from domus.llm.secrets import find_secrets
 from domus.session import materialize
@@ -78,3 +79,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for learning to fill in middles: its form, lengths, and digests of the output and of the text read back from it."""
+    outputs = infilling.rearrange(read_table(spark, folder, "documents"))
+    # Both hold the same texts in the same order.
+    both = infilling.digests(outputs).zip(infilling.digests(infilling.restore(outputs)))
+    return both.map(lambda pair: (*pair[0][0], pair[0][1], pair[1][1])).toDF(
+        "doc_id long, n long, form string, prefix_chars long, middle_chars long, output_sha256 string, restored_sha256 string")
+
+
+def readable_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules find in every document, and which documents they keep."""
+    documents = read_table(spark, folder, "documents")
+    return judge(documents.select("doc_id", "text"), learn_references(documents)).drop("text")
