@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from domus.schema import ATTRIBUTES
+from domus.functions.dates import parse_stamp
+from domus.functions.rules import clean_listing_id
+from domus.schema import ATTRIBUTES, LOAD_STAMP
 
 STAMP = "bronze_loaded_at"
 
@@ -51,6 +53,20 @@ def latest_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def newest_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows that can be the latest of their listing: those of its newest load within each input split.
+
+    Nothing but id and stamp is cleaned for this, so the costly rules run on
+    what is left, and in parallel however few splits the input has. Rows are
+    compared within a split only, so that a listing with very many rows of one
+    load stays spread. Rows without a valid id are dropped.
+    """
+    staged = raw.withColumns({"_id": clean_listing_id(F.col("listing_id")), "_at": parse_stamp(F.col(LOAD_STAMP)),
+                              "_split": F.spark_partition_id()}).where(F.col("_id").isNotNull())
+    w = Window.partitionBy("_id", "_split").orderBy(F.col("_at").desc_nulls_first())
+    return staged.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).select(*raw.columns)
+
+
 def listing_order(columns) -> list:
     """recency_order, then the kept raw condition when the rows carry it."""
     order = recency_order()

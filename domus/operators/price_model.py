@@ -85,11 +85,15 @@ def missing_price_estimates(latest: DataFrame, as_of: dt.datetime, median_price)
 
     `latest` is one cleaned row per listing, before any imputation; it is read
     twice (fit, then predict), so the caller should pass a checkpointed frame.
+    Where no listing has a price there is nothing to learn and estimates are NULL.
     """
     frame = model_frame(latest, as_of.year)
-    model = fit_price_model(frame)
     missing = frame.where(F.col("price").isNull())
-    return estimate(model, missing).select(
+    if frame.where(F.col(LABEL).isNotNull()).isEmpty():
+        estimated = missing.withColumn("estimated_price", F.lit(None).cast("double"))
+    else:
+        estimated = estimate(fit_price_model(frame), missing)
+    return estimated.select(
         "listing_id", "property_type", "country", "city", "surface_m2", "estimated_price",
         F.lit(median_price).cast("double").alias("median_price"),
     )

@@ -15,19 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domus.operators.cleaning import clean_listings
-from domus.operators.latest import latest_per_listing
-from domus.operators.stats import column_medians, column_modes
-from domus.schema import MEDIAN_COLUMNS, MODE_COLUMNS, SILVER_COLUMNS
+from domus.operators.latest import latest_per_listing, newest_rows
+from domus.operators.stats import medians_and_modes, value_counts
+from domus.schema import SILVER_COLUMNS
 from domus.session import materialize
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 10, 0, 0, 0)
 
 
-def fill_statistics(latest: DataFrame, medians=MEDIAN_COLUMNS, modes=MODE_COLUMNS) -> dict:
-    """Medians and modes of the kept rows, as one dict of column -> value (None if no value)."""
-    med = column_medians(latest, medians).first().asDict()
-    mod = column_modes(latest, modes).first().asDict()
-    return {**med, **mod}
+def fill_statistics(latest: DataFrame) -> dict:
+    """Medians and modes of the kept rows, as one dict of column -> value as it fills gaps (None if no value)."""
+    return medians_and_modes(materialize(value_counts(latest), "value-counts"))
 
 
 def price_per_m2() -> Column:
@@ -66,7 +64,8 @@ def impute(latest: DataFrame, fills: dict, as_of: dt.datetime = DEFAULT_AS_OF) -
 
 
 def latest_listings(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, keep_condition: bool = False) -> DataFrame:
-    return latest_per_listing(clean_listings(raw, as_of.year, keep_condition=keep_condition))
+    """The latest cleaned row of each listing."""
+    return latest_per_listing(clean_listings(newest_rows(raw), as_of.year, keep_condition=keep_condition))
 
 
 def silver_frame(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, checkpoint: bool = True,

@@ -7,10 +7,15 @@ row's place in its partition is added to the rows of the partitions before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from domus.schema import FACT_COLUMNS, LOCATION_COLUMNS, MEASURES, PROPERTY_COLUMNS
+from domus.schema import DATE_COLUMNS, FACT_COLUMNS, LOCATION_COLUMNS, MEASURES, PROPERTY_COLUMNS
 from domus.session import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits and the place in it below.
@@ -35,34 +40,64 @@ def dense_keys(df: DataFrame, key: str, order: list) -> DataFrame:
         key, (F.col("_offset") + place + 1).cast("long")).drop("_part", "_place", "_offset")
 
 
-def dim_location(silver: DataFrame) -> DataFrame:
-    """One row per distinct (country, city, neighborhood) with country and city present."""
-    members = silver.where(F.col("country").isNotNull() & F.col("city").isNotNull()).select(
-        *LOCATION_COLUMNS).distinct()
-    order = [F.col(c).asc_nulls_last() for c in LOCATION_COLUMNS]
-    keyed = dense_keys(members, "location_sk", order)
-    return keyed.select("location_sk", *LOCATION_COLUMNS)
-
-
-def dim_property(silver: DataFrame) -> DataFrame:
-    """One row per distinct (type, heating, energy, parking) with a type, keyed by type, energy, heating, parking."""
-    members = silver.where(F.col("property_type").isNotNull()).select(*PROPERTY_COLUMNS).distinct()
-    order = [F.col(c).asc_nulls_last() for c in ["property_type", "energy_rating", "heating_type", "parking"]]
-    keyed = dense_keys(members, "property_sk", order)
-    return keyed.select("property_sk", *PROPERTY_COLUMNS)
-
-
-def dim_date(silver: DataFrame) -> DataFrame:
-    """The listing dates that occur, keyed by date, with calendar parts."""
-    dates = silver.where(F.col("listing_date").isNotNull()).select(F.col("listing_date").alias("full_date")).distinct()
-    keyed = dense_keys(dates, "date_sk", [F.col("full_date").asc()])
-    return keyed.select(
-        "date_sk", "full_date",
-        F.year("full_date").cast("long").alias("year"),
-        F.quarter("full_date").cast("long").alias("quarter"),
-        F.month("full_date").cast("long").alias("month"),
-        F.date_format("full_date", "MMM").alias("month_name"),
-    )
+class Dimension(NamedTuple):
+    """How a dimension follows from silver.
+
+    Its key, the attributes that name a member, those that must be there, the
+    order of keys, and columns that follow from the attributes.
+    """
+
+    key: str
+    attributes: list[str]
+    required: list[str]
+    order: list[str]
+    derived: Callable[[], list[Column]] = list
+
+    def members(self, silver: DataFrame) -> DataFrame:
+        """Each combination of the attributes that occurs, once; NULL is a value of its own."""
+        return silver.withColumnRenamed("listing_date", "full_date").select(*self.attributes).dropna(subset=self.required).distinct()
+
+    def number(self, members: DataFrame) -> DataFrame:
+        keyed = dense_keys(members, self.key, [F.col(c).asc_nulls_last() for c in self.order])
+        return keyed.select(self.key, *self.attributes, *self.derived())
+
+
+def calendar() -> list[Column]:
+    """Calendar parts of `full_date`."""
+    return [F.year("full_date").cast("long").alias("year"), F.quarter("full_date").cast("long").alias("quarter"),
+            F.month("full_date").cast("long").alias("month"), F.date_format("full_date", "MMM").alias("month_name")]
+
+
+DIMENSIONS = {
+    "dim_location": Dimension("location_sk", LOCATION_COLUMNS, ["country", "city"], LOCATION_COLUMNS),
+    "dim_property": Dimension("property_sk", PROPERTY_COLUMNS, ["property_type"], ["property_type", "energy_rating", "heating_type", "parking"]),
+    "dim_date": Dimension("date_sk", DATE_COLUMNS, DATE_COLUMNS, DATE_COLUMNS, calendar),
+}
+
+
+def dimension(silver: DataFrame, name: str) -> DataFrame:
+    """A dimension numbered anew: its members in order, with keys from 1."""
+    return DIMENSIONS[name].number(DIMENSIONS[name].members(silver))
+
+
+def extend_dimension(stored: DataFrame, silver: DataFrame, name: str) -> DataFrame:
+    """The stored dimension with the members that silver adds, and the `status` of each member.
+
+    Stored members keep their keys, also those that silver no longer has
+    (`retired`; the others are `kept`). Members that are `new` are numbered on
+    from the highest key, in the dimension's order. No key is changed or used again.
+    """
+    spec = DIMENSIONS[name]
+    members = materialize(spec.members(silver), "members")
+
+    def same(other: DataFrame) -> Column:
+        return reduce(and_, [stored[c].eqNullSafe(other[c]) for c in spec.attributes])
+
+    highest = stored.agg(F.max(spec.key)).first()[0] or 0
+    new = spec.number(members.join(stored, same(members), "left_anti")).withColumn(spec.key, F.col(spec.key) + highest)
+    occurring = members.withColumn("_occurs", F.lit(True))
+    known = stored.join(occurring, same(occurring), "left").select(*[stored[c] for c in stored.columns], F.when(F.col("_occurs"), "kept").otherwise("retired").alias("status"))
+    return known.unionByName(new.withColumn("status", F.lit("new")))
 
 
 def fact_listings(silver: DataFrame, locations: DataFrame, properties: DataFrame, dates: DataFrame) -> DataFrame:
@@ -98,8 +133,22 @@ def listing_star(fact: DataFrame, locations: DataFrame, properties: DataFrame, d
     )
 
 
+def star_of_silver(silver: DataFrame) -> DataFrame:
+    """The rows of `listing_star` straight from silver, for reports: they read no key, so none is made or joined.
+
+    As through the keys, a place is known only with country and city, and a
+    property only with all its four attributes.
+    """
+    def known(columns: list[str], needed: list[str]) -> list[Column]:
+        there = reduce(and_, [F.col(c).isNotNull() for c in needed])
+        return [F.when(there, F.col(c)).alias(c) for c in columns]
+
+    return silver.withColumnRenamed("listing_date", "full_date").select(
+        "listing_id", *known(LOCATION_COLUMNS, DIMENSIONS["dim_location"].required), *known(PROPERTY_COLUMNS, PROPERTY_COLUMNS),
+        "full_date", *calendar(), *MEASURES, *[c for c in ["condition"] if c in silver.columns])
+
+
 def gold_frames(silver: DataFrame) -> dict:
     """The four gold tables as DataFrames built from the same silver."""
-    loc, prop, date = dim_location(silver), dim_property(silver), dim_date(silver)
-    return {"dim_location": loc, "dim_property": prop, "dim_date": date,
-            "fact_listings": fact_listings(silver, loc, prop, date)}
+    dimensions = {name: dimension(silver, name) for name in DIMENSIONS}
+    return {**dimensions, "fact_listings": fact_listings(silver, *dimensions.values())}

@@ -52,3 +52,27 @@ def column_modes(latest: DataFrame, columns=MODE_COLUMNS) -> DataFrame:
     top = top_by_frequency(latest, columns, k=1)
     wide = top.groupBy().pivot("column_name", list(columns)).agg(F.first("value"))
     return wide.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
+
+
+def value_counts(rows: DataFrame) -> DataFrame:
+    """How often each value occurs in each column that has gaps to fill: (column_name, number, text, n).
+
+    Values of median columns stand in `number`, those of mode columns in `text`;
+    NULLs are left out. Counts of two sets of rows add up, so a stored table of
+    them follows the listings by adding new rows and subtracting replaced ones.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("number"), F.lit(None).cast("string").alias("text"))
+                        for c in MEDIAN_COLUMNS],
+                      *[F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("number"), F.col(c).cast("string").alias("text"))
+                        for c in MODE_COLUMNS])
+    return (rows.select(F.inline(entries)).where(F.col("number").isNotNull() | F.col("text").isNotNull())
+            .groupBy("column_name", "number", "text").agg(F.count(F.lit(1)).alias("n")))
+
+
+def medians_and_modes(counts: DataFrame) -> dict:
+    """Column -> median or mode (as text) by `value_counts`, None for a column without values. Give stored counts: they are read twice."""
+    medians = exact_quantiles(counts.where(F.col("number").isNotNull()), "number", [0.5], ["column_name"], weight_col="n")
+    modes = counts.where(F.col("text").isNotNull()).groupBy("column_name").agg(
+        F.min(F.struct((-F.col("n")).alias("order"), "text"))["text"].alias("value"))
+    found = {row["column_name"]: row["value"] for part in (medians, modes) for row in part.select("column_name", "value").collect()}
+    return {c: found.get(c) for c in (*MEDIAN_COLUMNS, *MODE_COLUMNS)}

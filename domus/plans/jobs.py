@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.operators import approx, audits, checks, history, price_model, profiling, reports, star, stats
+from domus.operators import approx, audits, checks, history, price_model, profiling, reports, stats
 from domus.operators.cleaning import clean_listings, clean_numeric_fields, clean_text_fields, missing_to_null
-from domus.operators.latest import latest_per_listing
 from domus.operators.silver import DEFAULT_AS_OF, fill_statistics, latest_listings, silver_frame
 from domus.plans import refresh
 from domus.plans.loading import LoadLog, RawTable, bronze_load as load_feed, bronze_load_resume as resume_feed
@@ -68,7 +67,7 @@ def clean_listings_job(spark: SparkSession, src: str) -> DataFrame:
 
 
 def latest_per_listing_job(spark: SparkSession, src: str) -> DataFrame:
-    return latest_per_listing(clean_listings(_raw(spark, src)))
+    return latest_listings(_raw(spark, src))
 
 
 def column_medians(spark: SparkSession, src: str) -> DataFrame:
@@ -205,7 +204,7 @@ def bronze_load_resume(spark: SparkSession, src: str) -> DataFrame:
 def clean_current_merge(spark: SparkSession, src: str) -> DataFrame:
     from domus.plans.merge import merge_current
     wh = Warehouse.fresh(spark, "merge")
-    target = wh.write(latest_per_listing(clean_listings(_raw(spark, src))), "silver", "current_listings")
+    target = wh.write(latest_listings(_raw(spark, src)), "silver", "current_listings")
     rows, _ = feed_source.parse_feed(read_table(spark, src, FEED_TABLE), FEED_STAMP)
     return merge_current(spark, target, clean_listings(rows), wh.path("silver", "current_listings_merged"))
 
@@ -223,15 +222,15 @@ def silver_checks(spark: SparkSession, src: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, src: str) -> DataFrame:
-    return refresh.dimension_table(spark, src, "dim_location", star.dim_location)
+    return refresh.dimension_table(spark, src, "dim_location")
 
 
 def dim_property(spark: SparkSession, src: str) -> DataFrame:
-    return refresh.dimension_table(spark, src, "dim_property", star.dim_property)
+    return refresh.dimension_table(spark, src, "dim_property")
 
 
 def dim_date(spark: SparkSession, src: str) -> DataFrame:
-    return refresh.dimension_table(spark, src, "dim_date", star.dim_date)
+    return refresh.dimension_table(spark, src, "dim_date")
 
 
 def fact_listings(spark: SparkSession, src: str) -> DataFrame:
@@ -255,7 +254,7 @@ def gold_checks(spark: SparkSession, src: str) -> DataFrame:
 
 
 def listing_star(spark: SparkSession, src: str) -> DataFrame:
-    return _star(spark, src)
+    return refresh.star_from_gold(refresh.gold_build_tables(spark, src))
 
 
 def medallion_refresh(spark: SparkSession, src: str) -> DataFrame:
@@ -366,12 +365,12 @@ def city_summary(spark, src):
 
 
 def report_filters(spark, src):
-    return reports.report_filters(refresh.star_with_condition(_raw(spark, src)), read_table(spark, src, SELECTIONS_TABLE))
+    return reports.report_filters(refresh.star_frame(_raw(spark, src), keep_condition=True), read_table(spark, src, SELECTIONS_TABLE))
 
 
 def report_pages(spark, src):
     """The pages of all saved selections; the star is stored first, as every figure reads it."""
-    star = materialize(refresh.star_with_condition(_raw(spark, src)), "star")
+    star = materialize(refresh.star_frame(_raw(spark, src), keep_condition=True), "star")
     return reports.report_pages(star, read_table(spark, src, SELECTIONS_TABLE))
 
 

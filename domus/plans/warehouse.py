@@ -1,9 +1,9 @@
 """Layered table storage: raw, silver, gold and side tables as Parquet folders.
 
 Paths go through Hadoop's FileSystem, so the same code runs on a local disk,
-HDFS or an object store. Gold is published as one versioned folder plus a
-pointer file, so its four tables are replaced together and readers never see
-keys from two different builds.
+HDFS or an object store. Tables that belong together, such as those of gold, are
+published as one versioned folder plus a pointer file, so they are replaced
+together and readers never see keys from two different builds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domus.session import run_folder
 
-GOLD_POINTER = "_CURRENT"
+POINTER = "_CURRENT"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -85,17 +85,20 @@ class Warehouse:
         if not self.exists(layer, name):
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(layer, name))
 
-    def publish_gold(self, frames: dict) -> dict:
-        """Write all gold tables into a new version folder, then switch the pointer to it."""
+    def publish(self, layer: str, frames: dict) -> dict:
+        """Write all tables into a new version folder of the layer, then switch the layer's pointer to it."""
         version = f"v{uuid.uuid4().hex[:12]}"
         for name, df in frames.items():
-            df.write.mode("overwrite").parquet(self.path("gold", f"{version}/{name}"))
-        write_text_atomically(self.spark, self.path("gold", GOLD_POINTER), version)
-        return {name: self.read("gold", f"{version}/{name}") for name in frames}
+            df.write.mode("overwrite").parquet(self.path(layer, f"{version}/{name}"))
+        write_text_atomically(self.spark, self.path(layer, POINTER), version)
+        return {name: self.read(layer, f"{version}/{name}") for name in frames}
 
-    def read_gold(self, names: list[str]) -> dict:
-        """The published gold tables, all of one version."""
-        version = read_text(self.spark, self.path("gold", GOLD_POINTER))
+    def is_published(self, layer: str) -> bool:
+        return self.exists(layer, POINTER)
+
+    def read_published(self, layer: str, names: list[str]) -> dict:
+        """The published tables of a layer, all of one version."""
+        version = read_text(self.spark, self.path(layer, POINTER))
         if version is None:
-            raise FileNotFoundError(f"no published gold tables under {self.root}")
-        return {name: self.read("gold", f"{version}/{name}") for name in names}
+            raise FileNotFoundError(f"nothing is published in {layer} under {self.root}")
+        return {name: self.read(layer, f"{version}/{name}") for name in names}

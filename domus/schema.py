@@ -45,6 +45,7 @@ PROFILE_CATEGORICAL = ["energy_rating", "parking", "heating_type", "condition",
 
 LOCATION_COLUMNS = ["country", "city", "neighborhood"]
 PROPERTY_COLUMNS = ["property_type", "heating_type", "energy_rating", "parking"]
+DATE_COLUMNS = ["full_date"]
 MEASURES = ["price", "surface_m2", "price_per_m2", "num_rooms", "num_bathrooms", "floor",
             "property_age"]
 FACT_COLUMNS = ["listing_sk", "listing_id", "location_sk", "property_sk", "date_sk"] + MEASURES

@@ -5,9 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables written by `materialize`, for each block of `temporary_tables` that is open.
+_blocks: ContextVar[tuple[list, ...]] = ContextVar("blocks", default=())
+
 
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "domus") -> SparkSession:
     """A session with the settings the library expects: UTC, adaptive execution, no UI."""
@@ -55,8 +61,27 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     checkpoint it cuts the lineage, so a lost executor does not send the raw
     scan and its shuffle back to work, but the plan runs once (a checkpoint
     of an unpersisted Dataset runs it twice) and later reads are columnar and
-    pruned.
+    pruned. Within `temporary_tables` the table lasts to the end of the block.
     """
     path = run_folder(df.sparkSession, purpose)
+    for block in _blocks.get()[-1:]:
+        block.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that `materialize` writes in this block when it ends.
+
+    For steps that write their result: what they return must not read these tables.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    token = _blocks.set((*_blocks.get(), written))
+    try:
+        yield
+    finally:
+        _blocks.reset(token)
+        for spark, path in written:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
