@@ -148,7 +148,13 @@ def star_of_silver(silver: DataFrame) -> DataFrame:
         "full_date", *calendar(), *MEASURES, *[c for c in ["condition"] if c in silver.columns])
 
 
-def gold_frames(silver: DataFrame) -> dict:
-    """The four gold tables as DataFrames built from the same silver."""
-    dimensions = {name: dimension(silver, name) for name in DIMENSIONS}
-    return {**dimensions, "fact_listings": fact_listings(silver, *dimensions.values())}
+def dimension_members(gold: dict) -> DataFrame:
+    """All members of extended dimensions in one table: their attributes as text, key and status."""
+    parts = [gold[name].select(F.lit(name).alias("table_name"), F.array(*[F.col(c).cast("string") for c in spec.attributes]).alias("member"),
+                               F.col(spec.key).alias("sk"), "status") for name, spec in DIMENSIONS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fact_of(silver: DataFrame) -> Callable[[dict], DataFrame]:
+    """The fact as a function of the written dimensions."""
+    return lambda gold: fact_listings(silver, *[gold[name] for name in DIMENSIONS])

@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.operators import approx, audits, checks, history, price_model, profiling, reports, stats
+from domus.operators import (approx, audits, checks, cube, history, market, matching, price_model, profiling, reports, rules,
+                             spelling, stats)
 from domus.operators.cleaning import clean_listings, clean_numeric_fields, clean_text_fields, missing_to_null
 from domus.operators.silver import DEFAULT_AS_OF, fill_statistics, latest_listings, silver_frame
-from domus.plans import refresh
+from domus.operators.star import dimension_members
+from domus.plans import refresh, upkeep
 from domus.plans.loading import LoadLog, RawTable, bronze_load as load_feed, bronze_load_resume as resume_feed
 from domus.plans.warehouse import Warehouse
+from domus.schema import LOAD_STAMP, MEDIAN_COLUMNS
 from domus.session import materialize
 from domus.sources import feed as feed_source
 from domus.sources.tables import (FEED_TABLE, LOAD_LOG_TABLE, RAW_TABLE, REMOVALS_TABLE, SELECTIONS_TABLE, read_raw, read_table,
@@ -142,6 +145,18 @@ def price_outliers(spark: SparkSession, src: str) -> DataFrame:
     return audits.price_outliers(_latest(spark, src))
 
 
+def misspelt_values(spark: SparkSession, src: str) -> DataFrame:
+    return spelling.misspelt_values(_latest(spark, src, checkpoint=False))
+
+
+def near_duplicate_listings(spark: SparkSession, src: str) -> DataFrame:
+    return matching.near_duplicates(_latest(spark, src))
+
+
+def data_rules(spark: SparkSession, src: str) -> DataFrame:
+    return rules.find_rules(_latest(spark, src, checkpoint=False))
+
+
 def null_rates_by_load(spark: SparkSession, src: str) -> DataFrame:
     return audits.null_rates_by_load(_raw(spark, src))
 
@@ -170,6 +185,32 @@ def listing_days_on_market(spark: SparkSession, src: str) -> DataFrame:
     return history.days_on_market(clean_listings(_raw(spark, src)), read_table(spark, src, REMOVALS_TABLE))
 
 
+def reposted_listings(spark: SparkSession, src: str) -> DataFrame:
+    return matching.repost_chains(listing_days_on_market(spark, src), _latest(spark, src, checkpoint=False))
+
+
+def _market(spark, src):
+    return materialize(listing_days_on_market(spark, src), "days-on-market")
+
+
+def time_on_market_curve(spark: SparkSession, src: str) -> DataFrame:
+    return market.time_on_market_curve(_market(spark, src), _latest(spark, src, checkpoint=False))
+
+
+def market_inventory(spark: SparkSession, src: str) -> DataFrame:
+    return market.market_inventory(_market(spark, src), _latest(spark, src))
+
+
+def price_index(spark: SparkSession, src: str) -> DataFrame:
+    return market.price_index(history.picked_per_stamp(clean_listings(_raw(spark, src)), require=["price"]))
+
+
+def load_drift(spark: SparkSession, src: str) -> DataFrame:
+    """The cleaned numbers are stored first, as loads and values are counted apart."""
+    numbers = clean_listings(_raw(spark, src), keep=[F.col(LOAD_STAMP).alias("loaded_at")]).select("loaded_at", *MEDIAN_COLUMNS)
+    return market.load_drift(materialize(numbers, "load-numbers"), MEDIAN_COLUMNS)
+
+
 def silver_changes(spark: SparkSession, src: str) -> DataFrame:
     return history.silver_changes(_raw(spark, src), JULY)
 
@@ -215,6 +256,14 @@ def silver_build(spark: SparkSession, src: str) -> DataFrame:
     return refresh.silver_build_job(spark, src)
 
 
+def silver_update(spark: SparkSession, src: str) -> DataFrame:
+    """Load the landed files and bring stored silver up to date from them alone."""
+    wh = Warehouse.fresh(spark, "upkeep")
+    upkeep.start_silver(_raw(spark, src), wh)
+    raw = _raw_table(spark, src, wh)
+    return upkeep.update_silver(load_feed(read_table(spark, src, FEED_TABLE), raw, wh.path("quarantine", "feed_lines"), FEED_STAMP), wh)
+
+
 def silver_checks(spark: SparkSession, src: str) -> DataFrame:
     silver = silver_frame(_raw(spark, src))
     rows = checks.gate(checks.silver_checks(silver))
@@ -247,6 +296,15 @@ def gold_build(spark: SparkSession, src: str) -> DataFrame:
     return out
 
 
+def stable_dimension_keys(spark: SparkSession, src: str) -> DataFrame:
+    """Load the landed files and extend gold with them; returns every member's lasting key, and whether it is new or gone."""
+    wh = Warehouse.fresh(spark, "lasting-keys")
+    raw = _raw_table(spark, src, wh)
+    refresh.extend_gold(refresh.build_silver(_raw(spark, src), wh), wh)
+    load_feed(read_table(spark, src, FEED_TABLE), raw, wh.path("quarantine", "feed_lines"), FEED_STAMP)
+    return dimension_members(refresh.extend_gold(refresh.build_silver(raw.read(), wh), wh))
+
+
 def gold_checks(spark: SparkSession, src: str) -> DataFrame:
     gold = refresh.gold_build_tables(spark, src)
     rows = checks.gate(checks.gold_checks(gold))
@@ -364,6 +422,13 @@ def city_summary(spark, src):
     return reports.city_summary(_star(spark, src))
 
 
+def report_cube(spark, src):
+    """Write the figures of all levels over the stored gold tables, and return them."""
+    wh = Warehouse.fresh(spark, "cube")
+    refresh.build_gold(refresh.build_silver(_raw(spark, src), wh), wh)
+    return wh.write(cube.report_cube(refresh.published_star(wh)), "gold", "report_cube")
+
+
 def report_filters(spark, src):
     return reports.report_filters(refresh.star_frame(_raw(spark, src), keep_condition=True), read_table(spark, src, SELECTIONS_TABLE))
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from domus.operators.checks import silver_checks
 from domus.operators.silver import DEFAULT_AS_OF, silver_frame
-from domus.operators.star import DIMENSIONS, dimension, extend_dimension, fact_listings, gold_frames, listing_star, star_of_silver
+from domus.operators.star import DIMENSIONS, dimension, extend_dimension, fact_of, listing_star, star_of_silver
 from domus.plans.warehouse import Warehouse
-from domus.session import materialize, temporary_tables
+from domus.session import temporary_tables
 from domus.sources.tables import read_raw
 
 SILVER_TABLE = "listings"
@@ -33,7 +33,7 @@ def build_silver(raw: DataFrame, warehouse: Warehouse, as_of: dt.datetime = DEFA
 def build_gold(silver: DataFrame, warehouse: Warehouse) -> dict:
     """Replace the four gold tables together from one silver."""
     with temporary_tables():
-        return warehouse.publish("gold", gold_frames(silver))
+        return warehouse.publish("gold", {**{name: dimension(silver, name) for name in DIMENSIONS}, "fact_listings": fact_of(silver)})
 
 
 def extend_gold(silver: DataFrame, warehouse: Warehouse) -> dict:
@@ -48,8 +48,8 @@ def extend_gold(silver: DataFrame, warehouse: Warehouse) -> dict:
             dimensions = {name: dimension(silver, name).withColumn("status", F.lit("new")) for name in DIMENSIONS}
         else:
             stored = warehouse.read_published("gold", list(DIMENSIONS))
-            dimensions = {name: materialize(extend_dimension(stored[name].drop("status"), silver, name), name) for name in DIMENSIONS}
-        return warehouse.publish("gold", {**dimensions, "fact_listings": fact_listings(silver, *dimensions.values())})
+            dimensions = {name: extend_dimension(stored[name].drop("status"), silver, name) for name in DIMENSIONS}
+        return warehouse.publish("gold", {**dimensions, "fact_listings": fact_of(silver)})
 
 
 def star_from_gold(gold: dict) -> DataFrame:

@@ -9,6 +9,7 @@ together and readers never see keys from two different builds.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,13 +86,18 @@ class Warehouse:
         if not self.exists(layer, name):
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(layer, name))
 
-    def publish(self, layer: str, frames: dict) -> dict:
-        """Write all tables into a new version folder of the layer, then switch the layer's pointer to it."""
-        version = f"v{uuid.uuid4().hex[:12]}"
-        for name, df in frames.items():
+    def publish(self, layer: str, frames: dict[str, DataFrame | Callable[[dict], DataFrame]]) -> dict:
+        """Write all tables into a new version folder of the layer, then switch the layer's pointer to it.
+
+        A table may be given as a function of the tables written before it.
+        """
+        version, written = f"v{uuid.uuid4().hex[:12]}", {}
+        for name, frame in frames.items():
+            df = frame(written) if callable(frame) else frame
             df.write.mode("overwrite").parquet(self.path(layer, f"{version}/{name}"))
+            written[name] = self.read(layer, f"{version}/{name}")
         write_text_atomically(self.spark, self.path(layer, POINTER), version)
-        return {name: self.read(layer, f"{version}/{name}") for name in frames}
+        return written
 
     def is_published(self, layer: str) -> bool:
         return self.exists(layer, POINTER)
