@@ -20,29 +20,33 @@ COLUMNS = ["country", "city", "neighborhood", "property_type", "heating_type", "
 EXCEPTION_PERCENT, MOST_DETERMINANTS = 5, 2
 
 
-def _tested(rows: DataFrame, candidates: list[tuple[tuple[str, ...], str]]) -> DataFrame:
-    """Rows and exceptions of each candidate (determinants, determined) over rows without a NULL in its columns.
+def _tested(rows: DataFrame, sets: list[list[int]]) -> DataFrame:
+    """Rows and exceptions of each column (`determined`) of each set (`among`, places in the array `own`), given the set's others.
 
-    The rows of a group of equal determinants are counted by value first, so
-    that a group of any size reaches its task as one row per value.
+    Only rows without a NULL in the set count. They are counted by value first,
+    so that a group of any size reaches its task as one row per value.
     """
-    entries = F.array(*[F.when(
-        ~F.exists(F.array(*[F.col(c).isNull() for c in (*given, column)]), lambda null: null),
-        F.struct(F.lit(i).alias("candidate"), F.array(*[F.col(c) for c in given]).cast("array<string>").alias("given"), F.col(column).alias("value")))
-        for i, (given, column) in enumerate(candidates)])
-    counted = rows.select(F.inline(F.array_compact(entries))).groupBy("candidate", "given", "value").agg(F.count(F.lit(1)).alias("n"))
-    groups = counted.groupBy("candidate", "given").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-    return groups.groupBy("candidate").agg(F.sum("n").alias("row_count"), F.sum(F.col("n") - F.col("most")).alias("exceptions"))
+    cells = rows.select("own", F.explode(F.lit(sets)).alias("among")).select("among", F.transform("among", lambda i: F.get("own", i)).alias("held"))
+    counted = cells.where(F.forall("held", lambda value: value.isNotNull())).groupBy("among", "held").agg(F.count(F.lit(1)).alias("n"))
+    split = counted.select("among", "held", "n", F.posexplode("among").alias("place", "determined"))
+    given = F.filter("held", lambda value, i: i != F.col("place"))
+    groups = split.groupBy("among", "determined", given.alias("given")).agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+    return groups.groupBy("among", "determined").agg(F.sum("n").alias("row_count"), F.sum(F.col("n") - F.col("most")).alias("exceptions"))
 
 
 def find_rules(latest: DataFrame, columns: list[str] = COLUMNS) -> DataFrame:
     """Columns that follow from no, one or two others with few exceptions, without rules that follow from smaller ones."""
-    rows = materialize(latest.select(*[F.col(c).cast("string").alias(c) for c in columns]), "rule-columns")
+    rows = materialize(latest.select(F.array(*[F.col(c).cast("string") for c in columns]).alias("own")), "rule-columns")
     found: list[tuple[list[str], str, int, int]] = []
+
+    def is_open(given: list[str], column: str) -> bool:
+        return not any(column == known and set(smaller) <= set(given) for smaller, known, *_ in found)
+
     for size in range(MOST_DETERMINANTS + 1):
-        open_sets = [(given, column) for column in columns for given in combinations(sorted(set(columns) - {column}), size)
-                     if not any(column == known and set(smaller) <= set(given) for smaller, known, *_ in found)]
-        if open_sets:
-            held = _tested(rows, open_sets).where(F.col("exceptions") * 100 <= F.col("row_count") * EXCEPTION_PERCENT).collect()
-            found += [(list(open_sets[r["candidate"]][0]), open_sets[r["candidate"]][1], r["row_count"], r["exceptions"]) for r in held]
+        sets = {among: [c for c in among if is_open([columns[i] for i in among if i != c], columns[c])] for among in combinations(range(len(columns)), size + 1)}
+        wanted = [list(among) for among, determined in sets.items() if determined]
+        if wanted:
+            held = _tested(rows, wanted).where(F.col("exceptions") * 100 <= F.col("row_count") * EXCEPTION_PERCENT).collect()
+            found += [(sorted(columns[i] for i in r["among"] if i != r["determined"]), columns[r["determined"]], r["row_count"], r["exceptions"])
+                      for r in held if r["determined"] in sets[tuple(r["among"])]]
     return latest.sparkSession.createDataFrame(found, "determinants array<string>, determined string, row_count long, exceptions long")
