@@ -54,17 +54,19 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"domus-{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, outlast: bool = False) -> DataFrame:
     """Write `df` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several outputs. Like a reliable
     checkpoint it cuts the lineage, so a lost executor does not send the raw
     scan and its shuffle back to work, but the plan runs once (a checkpoint
     of an unpersisted Dataset runs it twice) and later reads are columnar and
-    pruned. Within `temporary_tables` the table lasts to the end of the block.
+    pruned. Within `temporary_tables` the table lasts to the end of the block,
+    or with `outlast` to that of the block around it.
     """
     path = run_folder(df.sparkSession, purpose)
-    for block in _blocks.get()[-1:]:
+    blocks = _blocks.get()[:-1] if outlast else _blocks.get()
+    for block in blocks[-1:]:
         block.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
