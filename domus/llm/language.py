@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 _CACHED_WORDS = 200_000
+#: Parts of a language's words that are ranked on their own first.
+_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,12 @@ class _Scorer:
         self.known.update(zip(words, range(first, first + len(words))))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        counts = Counter(WORD.findall(text.lower())) if text else None
+        counts = Counter(WORD.findall(text.lower())) if text else Counter()
+        for word in [word for word in counts if not word.isalpha()]:
+            # Signs such as ½ and ² pass for letters there, and part words here.
+            n = counts.pop(word)
+            for part in "".join(sign if sign.isalpha() else " " for sign in word).split():
+                counts[part] += n
         if not counts or not self.model.languages:
             return UNKNOWN, 0.0
         if len(self.known) > _CACHED_WORDS:
@@ -90,19 +97,23 @@ def _relative(rows: list, languages: tuple[str, ...]) -> tuple[list[str], np.nda
     return terms, logs - logs.mean(axis=1, keepdims=True)
 
 
-def fit(labelled: DataFrame, max_texts: int = 5_000, max_words: int = 20_000, max_grams: int = 10_000,
-        longest: int = 4) -> LanguageModel:
+def fit(labelled: DataFrame, max_texts: int = 1_500, max_words: int = 20_000, max_grams: int = 10_000,
+        longest: int = 4, max_languages: int = 200) -> LanguageModel:
     """Learn a model from the columns `text` and `lang`.
 
-    About `max_texts` texts are used, picked by a hash of the text; of each
-    language the `max_words` most frequent words and, for every length up to
-    `longest`, the `max_grams` most frequent n-grams are kept, so the model's
-    size is bounded. Rows without text or language teach nothing; without any
-    labelled row the model answers `und` for every text.
+    About `max_texts` texts of each language are used, all of a rare one,
+    picked by a hash of the text; copies of a text teach once. Of each language
+    the `max_words` most frequent words and, for every length up to `longest`,
+    the `max_grams` most frequent n-grams are kept, and of all labels the
+    `max_languages` with most texts, so the model's size is bounded. Rows
+    without text or language teach nothing; without any labelled row the model
+    answers `und` for every text.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    share = min(1.0, max_texts / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    shares = F.create_map(*[F.lit(v) for row in sizes for v in (row["lang"], math.ceil(1_000_000 * min(1.0, max_texts / row["count"])))])
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(shares, "lang") if sizes else F.lit(False)
+    sample = labelled.where(chosen).distinct()
     words = (
         sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where(F.col("word") != "")
@@ -127,8 +138,12 @@ def fit(labelled: DataFrame, max_texts: int = 5_000, max_words: int = 20_000, ma
 
 
 def _most_frequent(counts: DataFrame, most: int, *within: str) -> list:
-    rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("n"), "term"))
-    return counts.withColumn("rank", rank).where(F.col("rank") <= most).select("lang", "term", "n").collect()
+    """The rows with the `most` highest counts within each group; parts of a group are cut down first, then the whole."""
+    parted = counts.withColumn("part", F.pmod(F.xxhash64("term"), F.lit(_PARTS)))
+    for groups in ((*within, "part"), within):
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("n"), "term"))
+        parted = parted.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+    return parted.select("lang", "term", "n").collect()
 
 
 def identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -146,8 +161,7 @@ def identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame([scorer.predict(text) for text in batch], columns=["lang_pred", "score"])
 
-    return (
-        texts.withColumn("_language", predict("text"))
-        .withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")})
-        .drop("_language")
-    )
+    # The texts' own columns travel in one, so that none of their names can clash.
+    own = [c for c in texts.columns if c not in ("lang_pred", "score")]
+    found = texts.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), predict("text").alias("language"))
+    return found.select(*[F.col("row").getField(c).alias(c) for c in own], "language.lang_pred", "language.score")
