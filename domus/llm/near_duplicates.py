@@ -3,14 +3,16 @@
 Copies with the same shingles become one class first. A forest of random trees
 then finds candidates among the classes: a node holds the classes that agree on
 the minwise tokens chosen along its path, small nodes are compared
-exhaustively, and larger ones branch by several further tokens. Two texts with
-similarity s part in one tree with probability 1 - s at most per chosen token,
-so independent trees bring the loss down to (1 - s) to the power of their
-number. Candidates are confirmed on their full sets of shingles.
+exhaustively, and larger ones branch by further tokens, by fewer than two on
+average, so that the nodes of texts which merely share a template shrink level
+by level while those of near copies live on. Two texts with similarity s part
+with probability 1 - s per chosen token; as many independent trees are grown as
+the wanted recall takes. Candidates are confirmed on their full sets of shingles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,15 +24,18 @@ from pyspark.sql import functions as F
 
 from domus.llm.components import connected_components
 from domus.llm.strings import mix, runs, shingles, slices, utf8, word_hashes
-from domus.session import materialize
+from domus.session import materialize, temporary_tables
 
-TREES = 8
+#: Share of the links at the least similarity that the trees find; more similar texts are lost more rarely.
+RECALL = 0.999
+#: Levels of branching that this recall allows for.
+LEVELS = 6
 #: Minwise tokens of each text: the first ones root the trees, all serve for branching and for the estimate.
 TOKENS = 64
-#: A node of more classes branches, by this many tokens each time.
-NODE, BRANCHES = 256, 2
-#: Estimated similarity with a large node's first class from which on a class leaves the tree with it.
-LEAVING = 0.7
+#: A node of more classes branches.
+NODE = 256
+#: A class leaves the tree with a large node's first one if its estimated similarity is short of the wanted one by this at most.
+NEARLY = 0.1
 #: Classes whose estimated similarity falls short by more than this are no candidates: four standard deviations.
 MARGIN = 0.2
 #: Texts of a candidate group that one task compares at once.
@@ -39,6 +44,22 @@ BLOCK = 400
 _FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def _leaving(percent: int) -> float:
+    """Estimated similarity with a large node's first class from which on a class leaves the tree with it."""
+    return max(0.2, percent / 100 - NEARLY)
+
+
+def tree_count(percent: int, recall: float = RECALL) -> int:
+    """Trees that together find a link of `percent` similarity with probability `recall`, after `LEVELS` levels of branching."""
+    similarity, more = percent / 100, 1 / _leaving(percent) - 1
+    lost = 0.0
+    for _ in range(LEVELS):
+        parted = 1 - similarity * (1 - lost)
+        # One branch, or two for the part `more` of the nodes; for low similarities there are several sure ones.
+        lost = parted ** (1 + int(more)) * (1 - (more % 1) * (1 - parted))
+    return min(TOKENS, math.ceil(math.log(1 - recall) / math.log(max(1e-9, 1 - similarity * (1 - lost)))))
+
+
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The distinct shingle hashes of each text in rising order."""
     hashes, starts = shingles(*word_hashes(*utf8(texts)), size)
@@ -85,8 +106,8 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     class may be linked with is not much farther from the first one and joins
     the family too. The others branch by further tokens.
     """
-    level = classes.select("id", F.explode(F.array(*[F.xxhash64(F.lit(t), _token(F.lit(t))) for t in range(TREES)])).alias("path"))
-    small, families = [], []
+    level = classes.select("id", F.explode(F.array(*[F.xxhash64(F.lit(t), _token(F.lit(t))) for t in range(tree_count(percent))])).alias("path"))
+    small, families, leaving = [], [], _leaving(percent)
     near = F.pandas_udf(_agreement, "double")
     while True:
         level = materialize(level, "nodes")
@@ -100,10 +121,12 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
             classes.select(F.col("id").alias("family"), F.col("tokens").alias("first")), "family")
         rated = materialize(large.join(classes.select("id", "tokens"), "id").join(first, "path").select(
             "path", "id", "tokens", "family", near("tokens", "first").alias("near")), "nodes")
-        families.append(rated.where(F.col("near") >= LEAVING - (1 - percent / 100) - 1.5 * MARGIN).select("family", "id"))
+        families.append(rated.where(F.col("near") >= leaving - (1 - percent / 100) - 1.5 * MARGIN).select("family", "id"))
         chosen = F.pmod(F.xxhash64("path", "branch"), F.lit(TOKENS)).cast("int")
-        level = rated.where((F.col("near") < LEAVING) & (F.col("id") != F.col("family"))).select(
-            "id", "path", "tokens", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch")
+        # Some nodes have one branch more than others, which makes 1 / leaving on average.
+        branches = F.floor(1 / leaving + F.pmod(F.xxhash64("path", F.lit(0)), F.lit(1000)) / 1000).cast("int")
+        level = rated.where((F.col("near") < leaving) & (F.col("id") != F.col("family"))).select(
+            "id", "path", "tokens", F.explode(F.sequence(F.lit(1), branches)).alias("branch")
         ).select("id", F.xxhash64("path", "branch", _token(chosen)).alias("path"))
     nodes = reduce(DataFrame.unionByName, small).join(classes, "id").select("path", "id", "tokens")
     compared = nodes.repartition("path").sortWithinPartitions("path").mapInArrow(
@@ -209,8 +232,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     same = ["high", "low", "n_shingles"]
     copies = materialize(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("class")), "classes")
     classes = sketches.select("id", "tokens").join(copies.select(F.col("class").alias("id")), "id")
-    families = materialize(_candidates(classes, percent), "candidates")
-    roots = connected_components(_links(families, rows, size, percent))
+    with temporary_tables():
+        families = materialize(_candidates(classes, percent), "candidates", outlast=True)
+    with temporary_tables():
+        roots = materialize(connected_components(_links(families, rows, size, percent)), "components", outlast=True)
     return (
         sketches.select("id", *same).join(copies, same, "left")
         .join(roots.withColumnRenamed("node", "class"), "class", "left")
