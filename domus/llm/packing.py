@@ -120,10 +120,12 @@ def pack(texts: DataFrame, key: str, tokens: str, lengths: Sequence[int] = LENGT
     lengths = sorted(lengths)
     longest = lengths[-1]
     groups = max(1, -(-texts.count() // GROUP_TEXTS))
-    sized = texts.select(F.col(key).alias("key"), F.greatest(F.coalesce(F.col(tokens).cast("long"), F.lit(0)), F.lit(0)).alias("size"))
-    pieces = sized.select("key", "size", F.explode(F.expr(f"sequence(0, greatest(0, (size - 1) div {longest}))")).alias("piece")).select(
+    # Rows of one key are told apart by their place in the input, which is the same when a task runs again.
+    sized = texts.select(F.col(key).alias("key"), F.greatest(F.coalesce(F.col(tokens).cast("long"), F.lit(0)), F.lit(0)).alias("size"),
+                         F.monotonically_increasing_id().alias("copy"))
+    pieces = sized.select("key", "size", "copy", F.explode(F.expr(f"sequence(0, greatest(0, (size - 1) div {longest}))")).alias("piece")).select(
         "key", F.col("piece").cast("int").alias("piece"), (F.col("piece") * longest).alias("piece_start"),
-        F.least(F.lit(longest), F.col("size") - F.col("piece") * longest).alias("n_tokens"))
+        F.least(F.lit(longest), F.col("size") - F.col("piece") * longest).alias("n_tokens"), "copy")
     shape = "key {}, piece int, piece_start long, n_tokens long, sequence string, sequence_start long, sequence_length long".format(
         sized.schema["key"].dataType.simpleString())
 
@@ -135,7 +137,7 @@ def pack(texts: DataFrame, key: str, tokens: str, lengths: Sequence[int] = LENGT
     # A full piece needs no company, and an empty one no room.
     full, empty = F.col("n_tokens") == longest, F.col("n_tokens") <= 0
     alone = pieces.where(full | empty).select(
-        "*", F.when(full, F.concat_ws("-", F.lit("full"), F.col("key").cast("string"), "piece", F.expr("uuid()"))).alias("sequence"),
-        F.when(full, F.lit(0)).cast("long").alias("sequence_start"), F.when(full, F.lit(longest)).cast("long").alias("sequence_length"))
-    shared = pieces.where(~full & ~empty).withColumn("group", F.pmod(F.xxhash64("key", "piece"), F.lit(groups)))
+        "*", F.when(full, F.concat_ws("-", F.lit("full"), F.col("key").cast("string"), "piece", "copy")).alias("sequence"),
+        F.when(full, F.lit(0)).cast("long").alias("sequence_start"), F.when(full, F.lit(longest)).cast("long").alias("sequence_length")).drop("copy")
+    shared = pieces.where(~full & ~empty).drop("copy").withColumn("group", F.pmod(F.xxhash64("key", "piece"), F.lit(groups)))
     return shared.groupBy("group").applyInPandas(pack_group, shape).unionByName(alone).withColumnRenamed("key", key)
