@@ -29,6 +29,8 @@ GRAM = 16
 SHARD_BYTES = 2 << 20
 #: Buckets for each shuffle partition; a task holds one at a time.
 BUCKETS = 3
+#: Bytes of text for each bucket; more texts take more buckets.
+BUCKET_BYTES = 8 << 20
 
 #: The span of a text that is gone as a whole.
 _WHOLE = np.array([0, np.iinfo(np.int64).max]).tobytes()
@@ -311,7 +313,9 @@ def cut_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     the other bytes end to end; a cut may part a character. Null texts are empty.
     Texts are compared as given: what was removed from one still counts for others.
     """
-    buckets = BUCKETS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A task holds one bucket at a time, so their number follows the bytes to compare.
+    n_bytes = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = max(BUCKETS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
     rows = texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     hashes = rows.withColumn("copy", F.xxhash64("text", F.length("text"), F.md5("text"))).mapInArrow(
         lambda batches: _send_hashes(batches, buckets), "bucket long, codes binary, owners binary, copies binary")
