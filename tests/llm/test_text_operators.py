@@ -11,6 +11,7 @@ from domus.llm import chat, language, licenses, packing, repeats, secrets
 from domus.llm.boilerplate import drop_site_lines
 from domus.llm.contamination import find_leaks
 from domus.llm.fingerprints import likeness, with_fingerprint
+from domus.llm import near_duplicates as near_duplicates_module
 from domus.llm.near_duplicates import near_duplicates
 
 DOCS = "doc_id long, text string"
@@ -219,3 +220,53 @@ def test_empty_tables(spark):
     assert near_duplicates(empty).isEmpty() and repeats.cut_repeats(empty).isEmpty() and licenses.find_licenses(empty).isEmpty()
     assert packing.pack(empty.withColumn("tokens", F.lit(1)), "doc_id", "tokens").isEmpty()
     assert drop_site_lines(empty.withColumn("site", F.lit("a")), "site").isEmpty()
+
+
+def test_signs_are_no_letters_and_rare_languages_are_learned(spark):
+    rows = [(f"kaltes wasser zwischen {i}", "bb") for i in range(3000)] + [(f"hola mundo ciento {i}", "aa") for i in range(3)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), max_texts=100)
+    asked = spark.createDataFrame([("½", 1), ("²³ ½", 2), ("hola²mundo", 3)], "text string, language int")
+    found = language.identify(asked, model).collect()
+    assert [(r.lang_pred, r.language) for r in found] == [("und", 1), ("und", 2), ("aa", 3)] and found[0].score == 0
+
+
+def test_leaks_count_the_same_at_every_position(spark):
+    """A question with one word changed, too short by one window with 15 words and long enough with 18."""
+    words = [f"w{chr(97 + i)}x" for i in range(18)]
+    rows = []
+    for shift in range(10):
+        for key, n in ((100, 15), (200, 18)):
+            edited = [*words[:n]]
+            edited[n // 2] = "other"
+            rows.append((key + shift, f"{prose(shift, shift)} {' '.join(edited)} {prose(shift + 50, 9)}"))
+    questions = spark.createDataFrame([(15, " ".join(words[:15])), (18, " ".join(words))], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, DOCS), questions).where("doc_id >= 200 AND item_id = 18 OR doc_id < 200 AND item_id = 15").collect()
+    assert {(r.doc_id, round(r.share, 9)) for r in found} == {(200 + shift, round(9 / 14, 9)) for shift in range(10)}
+
+
+def test_texts_of_one_template_leave_the_trees(spark, monkeypatch):
+    """Texts that share about 60 % of their shingles: nodes shrink, and the pairs of near copies among them are found."""
+    monkeypatch.setattr(near_duplicates_module, "NODE", 100)
+    shared, rows = prose(1, 150), []
+    for i in range(500):
+        rows.append((i, f"{shared} {prose(i % 450 + 10, 45)}" + (" more" if i >= 450 else "")))
+    written = []
+    store = near_duplicates_module.materialize
+
+    def counted(df, purpose, outlast=False):
+        table = store(df, purpose, outlast)
+        if purpose == "nodes" and table.columns == ["id", "path"]:
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates_module, "materialize", counted)
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: i % 450 for i in range(500)}
+    assert len(written) < 25 and written[-1] < written[0]
+
+
+def test_site_lines_with_clashing_names(spark):
+    rows = [(i, "a", f"Menu\n{prose(i, 9)}", i, 0, 0) for i in range(5)]
+    pages = spark.createDataFrame(rows, "id long, site string, text string, _site long, frame long, lines_dropped long")
+    found = drop_site_lines(pages, "site").collect()
+    assert {(r.id, r["_site"], r.frame, r.lines_dropped) for r in found} == {(i, i, 0, 1) for i in range(5)}
