@@ -20,12 +20,15 @@ from typing import NamedTuple
 
 from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 #: Orders of the output: the text as it was, the suffix first, or the prefix first.
 PLAIN, SUFFIX_FIRST, PREFIX_FIRST = "plain", "spm", "psm"
 #: Characters of a piece; a piece ends with a line where one ends within it.
 PIECE_CHARS = 1 << 15
+#: Characters that a task puts in order; more texts take more tasks.
+TASK_CHARS = 1 << 27
 
 _LINE_END = re.compile("\n")
 _ORIGINAL = (PREFIX, MIDDLE, SUFFIX)
@@ -99,8 +102,10 @@ def rearrange(texts: DataFrame, key: str = "doc_id", text: str = "text", seed: i
             for place, piece in enumerate(_output(own_text, head, begin, end), 1):
                 yield ((split, number), place), piece
 
+    # Well compressed files hold far more text than their size tells, so tasks follow the texts themselves.
+    chars = texts.agg(F.sum(F.length(text))).first()[0] or 0
     rows = texts.select(key, text).rdd
-    return rows.mapPartitionsWithIndex(emit).repartitionAndSortWithinPartitions(max(1, rows.getNumPartitions()), _by_text)
+    return rows.mapPartitionsWithIndex(emit).repartitionAndSortWithinPartitions(max(rows.getNumPartitions(), 1 + chars // TASK_CHARS), _by_text)
 
 
 def _to_origin(pieces: Iterator[tuple]) -> Iterator[tuple]:
