@@ -3,11 +3,11 @@
 Copies with the same shingles become one class first. A forest of random trees
 then finds candidates among the classes: a node holds the classes that agree on
 the minwise tokens chosen along its path, small nodes are compared
-exhaustively, and larger ones branch by further tokens, by fewer than two on
-average, so that the nodes of texts which merely share a template shrink level
-by level while those of near copies live on. Two texts with similarity s part
-with probability 1 - s per chosen token; as many independent trees are grown as
-the wanted recall takes. Candidates are confirmed on their full sets of shingles.
+exhaustively, and larger ones branch by further tokens. Two texts with
+similarity s stay together with probability s per chosen token. There are so many
+branches that near copies live on from level to level, while the nodes of texts
+that merely share a template shrink. As many independent trees are grown as the
+wanted recall takes. Candidates are confirmed on their full sets of shingles.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ from domus.session import materialize, temporary_tables
 #: Share of the links at the least similarity that the trees find; more similar texts are lost more rarely.
 RECALL = 0.999
 #: Levels of branching that this recall allows for.
-LEVELS = 6
+LEVELS = 3
+#: A large node has about this many branches; the more similar the texts looked for, the more tokens each branch takes.
+BRANCHES = 4
 #: Minwise tokens of each text: the first ones root the trees, all serve for branching and for the estimate.
 TOKENS = 64
 #: A node of more classes branches.
@@ -49,14 +51,21 @@ def _leaving(percent: int) -> float:
     return max(0.2, percent / 100 - NEARLY)
 
 
+def _branching(percent: int) -> tuple[int, float]:
+    """Tokens of each branch and mean number of branches: texts as similar as those that leave just keep their number of nodes."""
+    leaving = min(_leaving(percent), 0.95)
+    tokens = max(1, int(math.log(BRANCHES) / -math.log(leaving)))
+    return tokens, leaving ** -tokens
+
+
 def tree_count(percent: int, recall: float = RECALL) -> int:
     """Trees that together find a link of `percent` similarity with probability `recall`, after `LEVELS` levels of branching."""
-    similarity, more = percent / 100, 1 / _leaving(percent) - 1
+    similarity, (tokens, branches) = percent / 100, _branching(percent)
     lost = 0.0
     for _ in range(LEVELS):
-        parted = 1 - similarity * (1 - lost)
-        # One branch, or two for the part `more` of the nodes; for low similarities there are several sure ones.
-        lost = parted ** (1 + int(more)) * (1 - (more % 1) * (1 - parted))
+        parted = 1 - similarity ** tokens * (1 - lost)
+        # Some nodes have one branch more than others.
+        lost = parted ** int(branches) * (1 - branches % 1 * (1 - parted))
     return min(TOKENS, math.ceil(math.log(1 - recall) / math.log(max(1e-9, 1 - similarity * (1 - lost)))))
 
 
@@ -108,6 +117,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """
     level = classes.select("id", F.explode(F.array(*[F.xxhash64(F.lit(t), _token(F.lit(t))) for t in range(tree_count(percent))])).alias("path"))
     small, families, leaving = [], [], _leaving(percent)
+    n_tokens, mean_branches = _branching(percent)
     near = F.pandas_udf(_agreement, "double")
     while True:
         level = materialize(level, "nodes")
@@ -122,12 +132,12 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
         rated = materialize(large.join(classes.select("id", "tokens"), "id").join(first, "path").select(
             "path", "id", "tokens", "family", near("tokens", "first").alias("near")), "nodes")
         families.append(rated.where(F.col("near") >= leaving - (1 - percent / 100) - 1.5 * MARGIN).select("family", "id"))
-        chosen = F.pmod(F.xxhash64("path", "branch"), F.lit(TOKENS)).cast("int")
-        # Some nodes have one branch more than others, which makes 1 / leaving on average.
-        branches = F.floor(1 / leaving + F.pmod(F.xxhash64("path", F.lit(0)), F.lit(1000)) / 1000).cast("int")
+        chosen = [_token(F.pmod(F.xxhash64("path", "branch", F.lit(k)), F.lit(TOKENS)).cast("int")) for k in range(n_tokens)]
+        # Some nodes have one branch more than others, which gives the mean.
+        branches = F.floor(mean_branches + F.pmod(F.xxhash64("path", F.lit(0)), F.lit(1000)) / 1000).cast("int")
         level = rated.where((F.col("near") < leaving) & (F.col("id") != F.col("family"))).select(
             "id", "path", "tokens", F.explode(F.sequence(F.lit(1), branches)).alias("branch")
-        ).select("id", F.xxhash64("path", "branch", _token(chosen)).alias("path"))
+        ).select("id", F.xxhash64("path", "branch", *chosen).alias("path"))
     nodes = reduce(DataFrame.unionByName, small).join(classes, "id").select("path", "id", "tokens")
     compared = nodes.repartition("path").sortWithinPartitions("path").mapInArrow(
         lambda batches: _compare_nodes(batches, percent / 100 - MARGIN), "family long, id long")
