@@ -50,6 +50,18 @@ def test_resume_appends_once_and_logs_failures(spark, places):
     assert log.read().where("file_name = 'bad_one'").agg(F.max("attempt")).first()[0] == 3
 
 
+def test_files_without_a_proper_header_are_logged_as_failed(spark, places):
+    """One header names a column twice, one file lacks its first line; made up for the test."""
+    raw, log, bad = places
+    names = ",".join(CSV_COLUMNS)
+    feed = spark.createDataFrame([("twice", 1, names + ",price"), ("twice", 2, "1" + "," * 16), ("headless", 2, "2" + "," * 15),
+                                  ("good", 1, names), ("good", 2, "3" + "," * 15)], "file_name string, line_no long, line string")
+    assert ids(loading.bronze_load_resume(spark, feed, raw, log, bad, STAMP)) == ["3"]
+    assert {r.file_name: r.state for r in log.read().collect()} == {"twice": "failed", "headless": "failed", "good": "success"}
+    set_aside = spark.read.option("recursiveFileLookup", "true").schema(loading.QUARANTINE_SCHEMA).parquet(bad).collect()
+    assert sorted((r.file_name, r.line_no) for r in set_aside) == [("headless", 2), ("twice", 1), ("twice", 2)]
+
+
 def test_stop_before_the_log_repeats_nothing(spark, places, monkeypatch):
     raw, log, bad = places
     feed = landed(spark, a=[1, 2])
