@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from domus.operators.checks import silver_checks
 from domus.operators.silver import DEFAULT_AS_OF, silver_frame
-from domus.operators.star import DIMENSIONS, dimension, extend_dimension, fact_of, listing_star, star_of_silver
+from domus.operators.star import DIMENSIONS, dimension, extend_dimension, fact_of, gold_frames, listing_star, star_of_silver
 from domus.plans.warehouse import Warehouse
 from domus.session import temporary_tables
 from domus.sources.tables import read_raw
@@ -33,7 +33,7 @@ def build_silver(raw: DataFrame, warehouse: Warehouse, as_of: dt.datetime = DEFA
 def build_gold(silver: DataFrame, warehouse: Warehouse) -> dict:
     """Replace the four gold tables together from one silver."""
     with temporary_tables():
-        return warehouse.publish("gold", {**{name: dimension(silver, name) for name in DIMENSIONS}, "fact_listings": fact_of(silver)})
+        return warehouse.publish("gold", gold_frames(silver))
 
 
 def extend_gold(silver: DataFrame, warehouse: Warehouse) -> dict:
