@@ -244,6 +244,24 @@ def test_leaks_count_the_same_at_every_position(spark):
     assert {(r.doc_id, round(r.share, 9)) for r in found} == {(200 + shift, round(9 / 14, 9)) for shift in range(10)}
 
 
+def test_leaks_with_changes_close_together(spark):
+    """Every eighth word is changed, so that runs of three or four windows are left, wherever the question stands."""
+    words = [f"w{chr(97 + i)}x" for i in range(23)]
+    edited = " ".join("other" if i % 8 == 7 else word for i, word in enumerate(words))
+    rows = [(shift, f"{prose(shift, shift)} {edited} {prose(shift + 50, 9)}") for shift in range(10)]
+    questions = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:7]))], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, DOCS), questions, min_share=0.4).collect()
+    assert {(r.doc_id, r.item_id, round(r.share, 9)) for r in found} == {(s, i, share) for s in range(10) for i, share in ((1, round(9 / 19, 9)), (2, 1.0))}
+
+
+def test_leaks_of_nine_words_with_two_changed(spark):
+    """Three of five windows are left, none of which need begin at any given place of the text."""
+    words = [f"w{chr(97 + i)}x" for i in range(9)]
+    rows = [(shift, f"{prose(shift, shift)} {' '.join(words[:7])} {prose(shift + 50, 9)}") for shift in range(10)]
+    found = find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.share) for r in found} == {(shift, 0.6) for shift in range(10)}
+
+
 def test_texts_of_one_template_leave_the_trees(spark, monkeypatch):
     """Texts that share about 60 % of their shingles: nodes shrink, and the pairs of near copies among them are found."""
     monkeypatch.setattr(near_duplicates_module, "NODE", 100)
