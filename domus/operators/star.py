@@ -106,19 +106,20 @@ def fact_listings(silver: DataFrame, locations: DataFrame, properties: DataFrame
     Unmatched rows keep a NULL key. A NULL neighborhood matches a NULL
     neighborhood; NULL never matches in the property lookup.
     """
-    keyed = dense_keys(silver, "listing_sk", [F.col("listing_id").asc()])
     loc = locations.select("location_sk", *[F.col(c).alias(f"_l_{c}") for c in LOCATION_COLUMNS])
     prop = properties.select("property_sk", *[F.col(c).alias(f"_p_{c}") for c in PROPERTY_COLUMNS])
     # The date dimension has one row per distinct listing date; its size is not
     # bounded by the parser, so adaptive execution picks the join from its runtime size.
     date = dates.select("date_sk", F.col("full_date").alias("_d_full_date"))
     joined = (
-        keyed.join(loc, (F.col("country") == F.col("_l_country")) & (F.col("city") == F.col("_l_city"))
-                   & F.col("neighborhood").eqNullSafe(F.col("_l_neighborhood")), "left")
+        silver.join(loc, (F.col("country") == F.col("_l_country")) & (F.col("city") == F.col("_l_city"))
+                    & F.col("neighborhood").eqNullSafe(F.col("_l_neighborhood")), "left")
         .join(prop, [F.col(c) == F.col(f"_p_{c}") for c in PROPERTY_COLUMNS], "left")
         .join(date, F.col("listing_date") == F.col("_d_full_date"), "left")
     )
-    return joined.select(*FACT_COLUMNS, *[c for c in ["condition"] if c in silver.columns])
+    columns = [*FACT_COLUMNS, *[c for c in ["condition"] if c in silver.columns]]
+    # Keys stand in for the text by now, so little is sorted and stored to number the rows.
+    return dense_keys(joined.select(*columns[1:]), "listing_sk", [F.col("listing_id").asc()]).select(*columns)
 
 
 def listing_star(fact: DataFrame, locations: DataFrame, properties: DataFrame, dates: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def test_versions_and_prices(raw):
     assert [tuple(r) for r in history.price_change_events(prices).collect()] == [(1, 1e5, 1e5, 2, 0.0)]
 
 
+def test_latest_rows_take_one_shuffle(raw):
+    plan = latest_listings(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("WindowGroupLimit") == 2
+
+
 def test_silver_changes(raw):
     """Before July listing 1 costs 150000 and listing 3 is not there; with it the most frequent parking, which fills listing 2, becomes "no"."""
     assert {tuple(r) for r in history.silver_changes(raw, "2026-07-01 00:00:00").collect()} == {(1, "changed"), (2, "changed"), (3, "added")}

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from domus.operators import star
 from domus.operators.checks import ChecksFailed, gate, gold_checks
 from domus.operators.star import dense_keys
 
@@ -27,6 +28,20 @@ def test_dense_keys_of_an_empty_table(spark):
     assert dense_keys(spark.createDataFrame([], "c string"), "sk", [F.col("c").asc()]).collect() == []
 
 
+def test_facts_are_numbered_without_their_text(spark, monkeypatch):
+    """Only keys and measures are sorted and stored to number the facts."""
+    stored, write = [], star.materialize
+    monkeypatch.setattr(star, "materialize", lambda df, purpose: stored.append(df.dtypes) or write(df, purpose))
+    silver = spark.createDataFrame(
+        [(i, "France", "Paris", None, "villa", "Gas", "A", True, dt.date(2026, 1, 5), *[1.0] * 7) for i in (12, 11)],
+        "listing_id long, country string, city string, neighborhood string, property_type string, heating_type string, energy_rating string,"
+        " parking boolean, listing_date date, " + ", ".join(f"{c} double" for c in star.MEASURES))
+    gold = star.gold_frames(silver)
+    facts = [tuple(r)[:5] for r in gold["fact_listings"].orderBy("listing_sk").collect()]
+    assert facts == [(1, 11, 1, 1, 1), (2, 12, 1, 1, 1)]
+    assert "string" not in dict(stored[-1]).values()
+
+
 def test_gold_checks_count_planted_faults(spark):
     """A NULL city, a repeated property key, a repeated listing and an orphan date key, made up for the test."""
     day = dt.date(2026, 1, 5)
