@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from domus.functions.dates import parse_stamp
 from domus.functions.rules import clean_listing_id
-from domus.functions.text import is_blank
+from domus.functions.text import is_blank, row_digest
 from domus.operators.cleaning import cleaned_columns, cleaned_exprs
 from domus.operators.quantiles import exact_quantiles
 from domus.operators.silver import price_per_m2
@@ -39,9 +39,13 @@ def load_reconciliation(raw: DataFrame, load_log: DataFrame) -> DataFrame:
 
 
 def repeated_load_rows(raw: DataFrame) -> DataFrame:
-    """Per load: rows, distinct rows, copies within the load and rows resent from an earlier load."""
-    per_row = raw.groupBy(*CSV_COLUMNS, LOAD_STAMP).agg(_rows().alias("n"))
-    first = F.min(LOAD_STAMP).over(Window.partitionBy(*CSV_COLUMNS))
+    """Per load: rows, distinct rows, copies within the load and rows resent from an earlier load.
+
+    Rows are compared by digest, so their text is not moved.
+    """
+    high, low = row_digest(CSV_COLUMNS)
+    per_row = raw.groupBy(high.alias("high"), low.alias("low"), LOAD_STAMP).agg(_rows().alias("n"))
+    first = F.min(LOAD_STAMP).over(Window.partitionBy("high", "low"))
     flagged = per_row.select(LOAD_STAMP, "n", (F.col(LOAD_STAMP) > first).alias("resent"))
     return flagged.groupBy(F.col(LOAD_STAMP).alias("loaded_at")).agg(
         F.sum("n").cast("long").alias("row_count"), _rows().alias("distinct_rows"),
