@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domus.functions.numbers import is_number, is_whole_number, to_double
+from domus.functions.text import row_digest
 from domus.operators.quantiles import exact_quantiles
+from domus.operators.stretches import count_copies
 from domus.schema import PROFILE_CATEGORICAL, PROFILE_HISTOGRAM, PROFILE_NUMERIC
 
 HISTOGRAM_BINS = 30
@@ -108,7 +110,12 @@ def profile_skewness(raw: DataFrame, columns=PROFILE_HISTOGRAM) -> DataFrame:
 
 def profile_duplicates(raw: DataFrame) -> DataFrame:
     """Rows identical in every column (NULL equal to NULL) that occur at least twice."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    high, low = row_digest(raw.columns)
+    rows = raw.select(high.alias("_high"), low.alias("_low"), F.lit(1).cast("long").alias("copies"), *raw.columns)
+    fewer = rows.mapInArrow(count_copies(["_high", "_low"], "copies"), rows.schema)
+    # The digest only deals the rows out: they are compared by their text.
+    return fewer.drop("_low").repartition("_high").groupBy("_high", *raw.columns).agg(F.sum("copies").alias("copies")).where(
+        "copies > 1").drop("_high")
 
 
 def preview(raw: DataFrame, n: int = 5) -> DataFrame:

@@ -1,4 +1,5 @@
 from domus.operators.audits import repeated_load_rows
+from domus.operators.profiling import profile_duplicates
 from domus.schema import RAW_SCHEMA
 
 
@@ -21,3 +22,9 @@ def test_repeated_rows_are_compared_exactly_without_moving_their_text(spark):
     assert sorted(map(tuple, result.collect())) == [("a", 5, 4, 1, 0), ("b", 5, 4, 1, 3)]
     keys = _below_first_shuffle(result).split("HashAggregate(keys=[")[1].split("]")[0]
     assert "city" not in keys
+
+
+def test_duplicates_are_exact_and_nothing_gathers_rows_before_the_shuffle(spark):
+    result = profile_duplicates(_raw(spark))
+    assert sorted((r["_loaded_at"], r["city"], r["copies"]) for r in result.collect()) == [("a", "Lyon", 2), ("b", None, 2)]
+    assert "HashAggregate" not in _below_first_shuffle(result)
