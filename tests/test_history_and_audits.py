@@ -44,7 +44,9 @@ def test_versions_and_prices(raw):
 
 def test_latest_rows_take_one_shuffle(raw):
     plan = latest_listings(raw)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("WindowGroupLimit") == 2
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("WindowGroupLimit") == 1
+    # Older rows go before the shuffle too.
+    assert plan.split("Exchange hashpartitioning")[1].count("MapInArrow") == 1
 
 
 def test_silver_changes(raw):
