@@ -3,7 +3,9 @@
 A byte goes if it lies in a string of `LENGTH` bytes that also starts in a text
 with a smaller id. Strings are dealt to shards by the least hash among their
 short grams, which equal strings have in common, so that neighbouring strings
-mostly travel together as one segment. A first pass sends these hashes alone
+mostly travel together as one segment. Grams that very many texts have come
+last in this order, or else a common phrase would bring all its surroundings
+to one shard. A first pass sends these hashes alone
 and finds out which occur in several texts; only their segments follow. Each
 shard sorts its segments' suffixes by Larsson-Sadakane refinement, reads equal
 strings off the common prefixes of neighbours, and merges with the other shards
@@ -31,6 +33,12 @@ SHARD_BYTES = 2 << 20
 BUCKETS = 3
 #: Bytes of text for each bucket; more texts take more buckets.
 BUCKET_BYTES = 8 << 20
+#: Grams are common if this share of texts has them, by about so many texts. Their hashes are told apart by this many bits.
+COMMON_SHARE, COMMON_TEXTS, COMMON_BITS = 0.01, 4000, 22
+#: Strings whose removal a task decides at a time.
+STRINGS = 1 << 22
+#: Bytes of text that a task deals out at a time.
+SENT_BYTES = 4 << 20
 
 #: The span of a text that is gone as a whole.
 _WHOLE = np.array([0, np.iinfo(np.int64).max]).tobytes()
@@ -57,12 +65,50 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return mix(joined)
 
 
-def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings with the same least gram hash: text, first and last start within `data`, hash."""
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64((1 << COMMON_BITS) - 1)).astype(np.int64)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each slot of gram hashes occurs."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            data, offsets = utf8(part.column("text"))
+            if len(data) < GRAM:
+                continue
+            slots = _slots(_gram_hashes(data))
+            text = np.searchsorted(offsets, np.arange(len(slots)), side="right") - 1
+            slot, n = np.unique(np.unique((text << COMMON_BITS) | slots) & ((1 << COMMON_BITS) - 1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n)], names=["slot", "n"])
+
+
+def common_grams(texts: DataFrame, n_texts: int) -> bytes:
+    """A bit for each slot of gram hashes that many texts have.
+
+    About `COMMON_TEXTS` texts are counted. Which grams are found only decides
+    where strings are compared, and never whether.
+    """
+    chosen = texts.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n_texts // COMMON_TEXTS))) == 0)
+    least = max(2, int(COMMON_SHARE * min(n_texts, COMMON_TEXTS)))
+    found = chosen.select("text").mapInArrow(_count_grams, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    # Long texts fill many slots by chance. The most frequent ones stand for all then.
+    top = found.where(F.col("n") >= least).orderBy(F.desc("n"), "slot").limit(1 << (COMMON_BITS - 6)).collect()
+    common = np.zeros(1 << COMMON_BITS, bool)
+    common[[row["slot"] for row in top]] = True
+    return np.packbits(common).tobytes()
+
+
+def segments(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring strings with the same least gram hash: text, first and last start within `data`, hash.
+
+    Hashes in the slots that `common` marks come after all others.
+    """
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none, none, none, none.astype(np.uint64)
     least, width, wanted = _gram_hashes(data), 1, LENGTH - GRAM + 1
+    if common is not None:
+        least = (least >> np.uint64(1)) | (common[_slots(least)].astype(np.uint64) << np.uint64(63))
     while 2 * width <= wanted:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     if wanted > width:
@@ -95,12 +141,17 @@ def _dealt(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(bucket[order[start]]), order[start:end]
 
 
-def _send_hashes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _marks(common: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(common, np.uint8)).view(bool)
+
+
+def _send_hashes(batches: Iterator[pa.RecordBatch], buckets: int, common: bytes) -> Iterator[pa.RecordBatch]:
+    marks = _marks(common)
     for batch in batches:
         ids, copies = batch.column("id").to_numpy(), batch.column("copy").to_numpy()
         seen, first = [], 0
         for part in slices(batch, "text"):
-            text, _, _, hashes = segments(*utf8(part.column("text")))
+            text, _, _, hashes = segments(*utf8(part.column("text")), marks)
             seen.append((ids[first + text], copies[first + text], hashes))
             first += part.num_rows
         if not seen:
@@ -150,11 +201,12 @@ def _by_owner(owners: np.ndarray, values: list[np.ndarray], names: list[str]) ->
         yield pa.RecordBatch.from_arrays([pa.array(owners[begins]), *columns], names=names)
 
 
-def _send_segments(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_segments(batches: Iterator[pa.RecordBatch], buckets: int, common: bytes) -> Iterator[pa.RecordBatch]:
+    marks = _marks(common)
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SENT_BYTES):
             data, offsets = utf8(part.column("text"))
-            text, first, last, hashes = segments(data, offsets)
+            text, first, last, hashes = segments(data, offsets, marks)
             bucket, codes = _codes(hashes, buckets)
             wanted = np.frombuffer(b"".join(blob for blobs in part.column("codes").to_pylist() for blob in blobs), np.int64)
             keep = np.flatnonzero(np.isin(codes, wanted))
@@ -215,12 +267,18 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     anew[~anew] = data[places[~anew] - 1] != data[before[~anew] - 1]
     left = np.flatnonzero(anew & (before >= 0))
     shared = np.zeros(n, np.int64)
+    # Eight bytes at a time, the first of them lowest.
+    padded, words = np.concatenate([data, np.zeros(8, np.uint8)]), np.zeros(n + 1, np.uint64)
+    for k in range(8):
+        words |= padded[k : n + 1 + k].astype(np.uint64) << np.uint64(8 * k)
+    at, other = left, before[left]
     while len(left):
-        at, other = left + shared[left], before[left] + shared[left]
-        inside = (at < n) & (other < n)
-        left, at, other = left[inside], at[inside], other[inside]
-        left = left[data[at] == data[other]]
-        shared[left] += 1
+        differ = words[at] ^ words[other]
+        same = np.bitwise_count((differ & -differ) - np.uint64(1)).astype(np.int64) >> 3
+        room = n - np.maximum(at, other)
+        shared[left] += np.minimum(same, room)
+        on = (same == 8) & (room > 8)
+        left, at, other = left[on], at[on] + 8, other[on] + 8
     runs_from = np.maximum.accumulate(np.where(anew, places, 0))
     return np.minimum(shared[runs_from] - (places - runs_from), most)[order]
 
@@ -274,14 +332,18 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least = np.concatenate([known[1][np.searchsorted(known[0], strings)][which] for strings, which in looked_up])
         count = lengths - LENGTH + 1
         base = np.cumsum(count) - count
-        # Back to every segment with its own owner.
-        own = count[kind]
-        step = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
-        gone = least[np.repeat(base[kind], own) + step] < np.repeat(owners, own)
-        edge = gone & ~(np.concatenate([[False], gone[:-1]]) & (step > 0))
-        stop = gone & ~(np.concatenate([gone[1:], [False]]) & np.concatenate([step[1:] > 0, [False]]))
-        start = np.repeat(starts, own) + step
-        yield from _by_owner(np.repeat(owners, own)[edge], [np.stack([start[edge], start[stop] + LENGTH], axis=1).view("V16").ravel()], ["id", "spans"])
+        # Back to every segment with its own owner, some at a time.
+        block, found = np.cumsum(count[kind]) // STRINGS, []
+        for a, b in zip(*np.searchsorted(block, [np.unique(block), np.unique(block) + 1])):
+            own = count[kind[a:b]]
+            step = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+            gone = least[np.repeat(base[kind[a:b]], own) + step] < np.repeat(owners[a:b], own)
+            edge = gone & ~(np.concatenate([[False], gone[:-1]]) & (step > 0))
+            stop = gone & ~(np.concatenate([gone[1:], [False]]) & np.concatenate([step[1:] > 0, [False]]))
+            start = np.repeat(starts[a:b], own) + step
+            found.append((np.repeat(owners[a:b], own)[edge], np.stack([start[edge], start[stop] + LENGTH], axis=1).view("V16").ravel()))
+        owned, spans = (np.concatenate(column) for column in zip(*found))
+        yield from _by_owner(owned, [spans], ["id", "spans"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,16 +376,23 @@ def cut_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     Texts are compared as given: what was removed from one still counts for others.
     """
     # A task holds one bucket at a time, so their number follows the bytes to compare.
-    n_bytes = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = max(BUCKETS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
+    n_texts, n_bytes = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(BUCKETS * partitions, n_bytes // BUCKET_BYTES)
     rows = texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    common = common_grams(rows, n_texts)
+
+    def by_bucket(dealt: DataFrame) -> DataFrame:
+        # In turn and not by hash, so that no task gets many buckets by chance.
+        return dealt.repartitionById(partitions, F.pmod("bucket", F.lit(partitions)).cast("int")).sortWithinPartitions("bucket")
+
     hashes = rows.withColumn("copy", F.xxhash64("text", F.length("text"), F.md5("text"))).mapInArrow(
-        lambda batches: _send_hashes(batches, buckets), "bucket long, codes binary, owners binary, copies binary")
-    shared = materialize(hashes.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_codes, "id long, codes binary"), "shared")
+        lambda batches: _send_hashes(batches, buckets, common), "bucket long, codes binary, owners binary, copies binary")
+    shared = materialize(by_bucket(hashes).mapInArrow(_shared_codes, "id long, codes binary"), "shared")
     wanted = rows.hint("merge").join(shared.where(F.length("codes") > 0).groupBy("id").agg(F.collect_list("codes").alias("codes")), "id")
     sent = wanted.select("id", "text", "codes").mapInArrow(
-        lambda batches: _send_segments(batches, buckets), "bucket long, data binary, owners binary, starts binary, sizes binary")
-    repeated = materialize(sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "id long, spans binary"), "repeats")
+        lambda batches: _send_segments(batches, buckets, common), "bucket long, data binary, owners binary, starts binary, sizes binary")
+    repeated = materialize(by_bucket(sent).mapInArrow(_repeated, "id long, spans binary"), "repeats")
     copies = shared.where(F.length("codes") == 0).select("id", F.lit(bytearray(_WHOLE)).alias("spans")).distinct()
     spans = repeated.unionByName(copies).groupBy("id").agg(F.collect_list("spans").alias("spans"))
     cut = rows.hint("merge").join(spans, "id", "left").select("id", "text", "spans")

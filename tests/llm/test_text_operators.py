@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from domus.llm.contamination import find_leaks
 from domus.llm.fingerprints import likeness, with_fingerprint
 from domus.llm import near_duplicates as near_duplicates_module
 from domus.llm.near_duplicates import near_duplicates
+from domus.llm.strings import utf8
 
 DOCS = "doc_id long, text string"
 
@@ -67,6 +69,18 @@ def test_repeats_equal_brute_force(spark, texts):
     assert {r.doc_id: bytes(r.kept) for r in found} == expected
 
 
+def test_surroundings_of_a_common_phrase_are_dealt_out(spark):
+    def most_in_one_place(marks):
+        texts, _, _, hashes = repeats.segments(data, offsets, marks)
+        return max(np.unique(hashes, return_counts=True)[1])
+
+    texts = [prose(i, 40) + " all rights are reserved here " + prose(1000 + i, 40) for i in range(300)]
+    data, offsets = utf8(pa.array(texts))
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    marks = np.unpackbits(np.frombuffer(repeats.common_grams(rows, 300), np.uint8)).view(bool)
+    assert 3 * most_in_one_place(marks) < most_in_one_place(None)
+
+
 def test_suffix_order_and_common_prefixes():
     data = np.frombuffer(b"banana\0banana" + b"a" * 40, np.uint8)
     order = repeats.suffix_order(data)
