@@ -90,3 +90,12 @@ def test_rules_as_by_exhaustive_search(spark):
     got = rules.find_rules(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)), names).collect()
     assert {(tuple(r[0]), r[1]): (r[2], r[3]) for r in got} == want
     assert {((), "energy"), (("city",), "country"), (("city", "kind"), "heat")} <= want.keys()
+
+
+def test_only_likely_rules_are_counted_across_tasks(spark, monkeypatch):
+    asked, count = [], rules._tested
+    monkeypatch.setattr(rules, "_tested", lambda rows, sets: asked.extend(sets) or count(rows, sets))
+    rows = [(f"{i % 40}", f"{i % 40 // 10}", f"{i % 7}", f"{i // 280 % 5}") for i in range(2800)]
+    got = rules.find_rules(spark.createDataFrame(rows, "a string, b string, c string, d string").coalesce(1), list("abcd")).collect()
+    assert [tuple(r) for r in got] == [(["a"], "b", 2800, 0)]
+    assert asked == [[0, 1]]
